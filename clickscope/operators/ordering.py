@@ -106,7 +106,7 @@ def keyed_hash53(seed: int, stream: str, key: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(stream), k).bitwiseAND(F.lit(_MASK53))
 
 
-def test_quotas(sizes: Mapping[object, int], test_size: float, stratified: bool) -> dict[object, int]:
+def split_quotas(sizes: Mapping[object, int], test_size: float, stratified: bool) -> dict[object, int]:
     """Test rows per stratum.
 
     Unstratified: ``ceil(test_size * n)``.  Stratified: the same total, each
@@ -144,7 +144,7 @@ def exact_split(df: DataFrame, id_col: str, test_size: float, seed: int,
         sizes = {r[0]: r[1] for r in sizes_rows}
     else:
         sizes = {None: keyed.count()}
-    quotas = test_quotas(sizes, test_size, stratified=bool(strata))
+    quotas = split_quotas(sizes, test_size, stratified=bool(strata))
     pre = ordered_prefix(keyed, ["_u", id_col], {"rank": F.lit(1)}, by=by, n_buckets=n_buckets)
     if strata:
         quota = None
