@@ -67,12 +67,17 @@ def clip(c: str | Column, lo: float, hi: float) -> Column:
     return F.when(x < lo, F.lit(lo)).when(x > hi, F.lit(hi)).otherwise(x)
 
 
+_MASK53 = (1 << 53) - 1
+
+
+def keyed_hash53(seed: int, stream: str, key: str | Column) -> Column:
+    """A 53-bit non-negative hash of (seed, stream, key), exact as a double."""
+    return F.xxhash64(F.lit(seed), F.lit(stream), col_of(key)).bitwiseAND(F.lit(_MASK53))
+
+
 def keyed_uniform(seed: int, stream: str, key: str | Column) -> Column:
     """A uniform value in (0, 1) that depends only on (seed, stream, key).
 
-    ``(h + 0.5) / 2**32`` where ``h`` is the first 32 bits of
-    ``md5("seed:stream:key")``.  Unlike ``rand(seed)`` it does not change with
-    partitioning or row order, and any SQL engine with md5 reproduces it."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(stream), col_of(key).cast("string")))
-    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double")
-    return (h + F.lit(0.5)) / F.lit(float(2 ** 32))
+    Unlike ``rand(seed)`` it does not change with partitioning, row order or
+    task retries, so a generated table is the same on every run."""
+    return (keyed_hash53(seed, stream, key).cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))

@@ -26,8 +26,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickscope.functions.columns import keyed_hash53
+
 DEFAULT_BUCKETS = 512
-_MASK53 = (1 << 53) - 1
 MAX_STRATA = 10_000
 
 
@@ -100,12 +101,6 @@ def exact_median(values: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKET
         counts.unpersist()
 
 
-def keyed_hash53(seed: int, stream: str, key: str | Column) -> Column:
-    """A 53-bit non-negative hash of (seed, stream, key), exact as a double."""
-    k = F.col(key) if isinstance(key, str) else key
-    return F.xxhash64(F.lit(seed), F.lit(stream), k).bitwiseAND(F.lit(_MASK53))
-
-
 def split_quotas(sizes: Mapping[object, int], test_size: float, stratified: bool) -> dict[object, int]:
     """Test rows per stratum.
 
