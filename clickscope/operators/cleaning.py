@@ -2,11 +2,11 @@
 validation against the code lists, and late arrivals.
 
 A redelivered event repeats its row exactly, so one row per ``event_id`` is
-the whole of deduplication.  ``dropDuplicates`` on ``event_id`` is a hash
-aggregate: it pre-aggregates map-side and shuffles by the event key, which
-is uniform, so the busiest visitor does not skew it.  Distinct-user counts
-do not need it at all (a copy adds no new user), and the metric operators
-only deduplicate where a count or sum would otherwise double.
+the whole of deduplication.  It is a hash aggregate over the few projected
+columns: copies combine map-side and the shuffle is keyed by the event id,
+which is uniform, so the busiest visitor does not skew it.  Distinct-user
+counts do not need it at all (a copy adds no new user), and the metric
+operators only deduplicate where a count or sum would otherwise double.
 """
 
 from __future__ import annotations
@@ -51,8 +51,12 @@ def purchase_values(event_kinds: DataFrame) -> list[str]:
 
 
 def distinct_events(clicks: DataFrame) -> DataFrame:
-    """One row per ``event_id``; copies are identical, so any row will do."""
-    return clicks.dropDuplicates(["event_id"])
+    """One row per ``event_id``.
+
+    Copies are identical, so a plain ``distinct`` over the projected columns
+    is exact; unlike ``dropDuplicates`` on the key it stays a hash aggregate
+    (no sort) and combines copies map-side."""
+    return clicks.distinct()
 
 
 def normalised_clicks(raw: DataFrame, columns: Sequence[str] = ("user_id", "ts", "page", "event", "price"),
@@ -139,5 +143,5 @@ def late_arrivals(raw: DataFrame, max_delay_minutes: float = 60) -> DataFrame:
     return (raw.select("event_id", "ts", "received_at")
             .filter(F.col("ts").isNotNull())
             .filter(F.unix_micros("received_at") - F.unix_micros("ts") > F.lit(int(max_delay_minutes * 60 * 1_000_000)))
-            .dropDuplicates(["event_id"])
+            .distinct()
             .withColumn("delay_seconds", delay))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from clickscope.functions.columns import keyed_hash53
 
 DEFAULT_BUCKETS = 512
+SMALL_DISTINCT = 100_000
 MAX_STRATA = 10_000
 
 
@@ -72,6 +73,16 @@ def ordered_prefix(df: DataFrame, order_cols: Sequence[str], sums: Mapping[str,
     return out
 
 
+def _median_of_counts(value_counts: list[tuple], lo: int, hi: int) -> float:
+    seen, found = 0, {}
+    for v, c in value_counts:
+        for k in (lo, hi):
+            if seen <= k < seen + c:
+                found[k] = float(v)
+        seen += c
+    return (found[lo] + found[hi]) / 2.0
+
+
 def exact_median(values: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKETS) -> float | None:
     """Exact median of a numeric column, the mean of the two middle values
     for an even count; None when there is no non-null value.
@@ -81,10 +92,14 @@ def exact_median(values: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKET
     counts = (values.select(column).filter(F.col(column).isNotNull())
               .groupBy(column).agg(F.count("*").alias("n"))).persist()
     try:
-        n = counts.agg(F.sum("n")).first()[0] or 0
+        n, distinct = counts.agg(F.sum("n"), F.count("*")).first()
+        n = n or 0
         if n == 0:
             return None
         lo, hi = (n - 1) // 2, n // 2
+        if distinct <= SMALL_DISTINCT:
+            # few distinct values (checked): their counts fit on the driver
+            return _median_of_counts(sorted((r[0], r[1]) for r in counts.collect()), lo, hi)
         pre = ordered_prefix(counts, [column], {"n": F.col("n")}, n_buckets=n_buckets)
         cond = ((F.col("prefix_n") <= lo) & (F.lit(lo) < F.col("prefix_n") + F.col("n"))) | \
                ((F.col("prefix_n") <= hi) & (F.lit(hi) < F.col("prefix_n") + F.col("n")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.functions.columns import hour_start
+from clickscope.functions.columns import conditional_amount
 from clickscope.operators import cleaning, clickstream, sessions
 from clickscope.sources import tables
 
@@ -462,23 +462,35 @@ def summarize_events(events: DataFrame, exact: bool = True, gap_minutes: float =
 
     ``events`` holds one row per event with normalised page and event.  It is
     persisted while the few aggregate jobs run over it, so the deduplication
-    shuffle happens once."""
+    shuffle happens once.  Counts, revenue, users, buyers and visitors come
+    from one aggregate: exact counts through a per-user pre-aggregate (the
+    busiest visitor collapses map-side), sketches in a single pass."""
     ev = events.select("event_id", "user_id", "ts", "page", "event", "price").persist()
+    buy = cleaning.is_purchase("event", purchases)
+    other = cleaning.is_other_event("event", purchases)
+    amount = conditional_amount(buy, "price")
     try:
-        totals = ev.agg(F.count("*").alias("n"),
-                        F.coalesce(F.sum(clickstream.conditional_amount(
-                            cleaning.is_purchase("event", purchases), "price")), F.lit(0.0)).alias("rev")).first()
-        bv = clickstream.buyers_and_visitors(ev, exact, purchases)
-        users = clickstream.unique_users(ev, exact).first()[0]
-        bv_row = bv.first()
+        if exact:
+            per_user = ev.groupBy("user_id").agg(
+                F.count("*").alias("n"), F.sum(amount).alias("r"),
+                F.max(buy.cast("int")).alias("b"), F.max(other.cast("int")).alias("v"))
+            known = F.col("user_id").isNotNull()
+            t = per_user.agg(F.sum("n"), F.sum("r"), F.count("user_id"),
+                             F.sum(F.when(known, F.col("b"))), F.sum(F.when(known, F.col("v")))).first()
+        else:
+            t = ev.agg(F.count("*"), F.sum(amount),
+                       F.approx_count_distinct("user_id", clickstream.SKETCH_RSD),
+                       F.approx_count_distinct(F.when(buy, F.col("user_id")), clickstream.SKETCH_RSD),
+                       F.approx_count_distinct(F.when(other, F.col("user_id")), clickstream.SKETCH_RSD)).first()
+        n_events, revenue, users, buyers, visitors = (t[0] or 0), (t[1] or 0.0), (t[2] or 0), (t[3] or 0), (t[4] or 0)
         sess = sessions.session_summary(ev.select("event_id", "user_id", "ts"), gap_minutes)
         tp = clickstream.top_page(ev, exact).first()
         bh = clickstream.busiest_hour(ev).first()
     finally:
         ev.unpersist()
     return {
-        "n_events": totals["n"], "users": users, "revenue": float(totals["rev"]),
-        "buyers": bv_row[0], "visitors": bv_row[1], "conversion": bv_row[2],
+        "n_events": n_events, "users": users, "revenue": float(revenue),
+        "buyers": buyers, "visitors": visitors, "conversion": buyers / visitors if visitors else None,
         "n_sessions": sess["n_sessions"],
         "avg_events_per_session": sess["avg_events_per_session"],
         "median_session_seconds": sess["median_session_seconds"],

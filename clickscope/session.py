@@ -36,21 +36,16 @@ def _is_local(spark: SparkSession) -> bool:
 def output_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and streaming checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only a
-    local session without that setting gets a fresh folder of its own; on a
-    cluster the setting is required, because executors cannot see a
-    machine-local folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (or the
+    checkpoint folder set on the SparkContext).  Only a local session without
+    either gets a fresh folder of its own; on a cluster the setting is
+    required, because executors cannot see a machine-local folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="clickscope-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
