@@ -37,6 +37,29 @@ def ranked(df: DataFrame, metric: str, key: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w))
 
 
+def sort_by_metric(df: DataFrame, metric: str, key: str, ascending: bool = False) -> DataFrame:
+    """Order a keyed result by its metric (descending by default), ties by key."""
+    order = F.asc(metric) if ascending else F.desc(metric)
+    return df.orderBy(order, F.asc_nulls_last(key))
+
+
+def prediction_distribution(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Rows per predicted class with rank, largest first."""
+    counts = scored.groupBy(prediction).agg(F.count("*").alias("n_rows"))
+    return ranked(counts, "n_rows", prediction)
+
+
+def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The ``n`` rows with the smallest key (a top-k, not a full sort)."""
+    return df.orderBy(key).limit(n)
+
+
+def filter_event(events: DataFrame, value: str = PURCHASE, negate: bool = False) -> DataFrame:
+    """Rows whose event equals ``value`` or, with ``negate``, is another non-null event."""
+    cond = is_other_event("event", [value]) if negate else is_purchase("event", [value])
+    return events.filter(cond)
+
+
 def unique_users(clicks: DataFrame, exact: bool = True) -> DataFrame:
     name = "users" if exact else "approx_users"
     return clicks.agg(_distinct(F.col("user_id"), exact).alias(name))
@@ -158,6 +181,7 @@ def busiest_hour(events: DataFrame) -> DataFrame:
 
 
 def purchase_events(events: DataFrame, purchases: Iterable[str] = (PURCHASE,)) -> DataFrame:
+    """Purchase events with id, user, time and price as stored."""
     return events.filter(is_purchase("event", purchases)).select("event_id", "user_id", "ts", "price")
 
 

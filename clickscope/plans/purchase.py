@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.operators import features as feats
-from clickscope.operators import metrics, models
+from clickscope.operators import clickstream, metrics, models
 from clickscope.operators.ordering import exact_split
 from clickscope.sources import tables
 from clickscope.sources.tables import PURCHASE_FEATURES
@@ -94,7 +94,7 @@ SCALED_PURCHASE_FEATURES_SQL = _scaled_sql()
 
 def visitor_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest visitor_id."""
-    return _visitors(spark, base_dir).orderBy("visitor_id").limit(n)
+    return clickstream.preview(_visitors(spark, base_dir), "visitor_id", n)
 
 
 VISITOR_PREVIEW_SQL = "SELECT DISTINCT * FROM visitor_features ORDER BY visitor_id LIMIT 5"

@@ -90,6 +90,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def load_labelled_text(spark: SparkSession, path: str, format: str = "parquet", text_col: str = "text",
+                       label_col: str = "label", id_col: str | None = None) -> DataFrame:
+    """Scan a labelled corpus in any Spark file format and name its columns
+    ``text`` and ``label`` (and ``doc_id`` when an id column is given)."""
+    reader = spark.read.format(format)
+    if format == "csv":
+        reader = reader.option("header", True)
+    df = reader.load(path)
+    names = {text_col: "text", label_col: "label"}
+    if id_col:
+        names[id_col] = "doc_id"
+    return df.select(*[df[c].alias(n) for c, n in names.items()])
+
+
 def click_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "click_events")
 

@@ -1,7 +1,7 @@
 import pytest
 
 from clickscope.plans import clicks
-from conftest import assert_frame_matches_sql, duck_rows, sf_dir
+from sqlcheck import assert_frame_matches_sql, duck_rows, sf_dir
 
 EXACT = [
     (clicks.unique_users, clicks.UNIQUE_USERS_SQL),
@@ -66,3 +66,27 @@ def test_sketches_within_bounds(spark, folder):
     top = clicks.top_page_approx(spark, base).first()
     best = max(n for p, n in exact_pages.items() if p is not None)
     assert exact_pages[top["page"]] >= 0.7 * best
+
+
+def test_small_operators(spark):
+    from clickscope.operators import clickstream
+    rows = spark.createDataFrame([(1, "purchase"), (2, "view"), (3, None), (4, "view")], "event_id long, event string")
+    assert {r[0] for r in clickstream.filter_event(rows).collect()} == {1}
+    assert {r[0] for r in clickstream.filter_event(rows, negate=True).collect()} == {2, 4}
+    counts = clickstream.prediction_distribution(rows, "event").collect()
+    assert [(r["event"], r["n_rows"], r["rank"]) for r in sorted(counts, key=lambda r: r["rank"])][0] == ("view", 2, 1)
+    assert [r[0] for r in clickstream.preview(rows, "event_id", 2).collect()] == [1, 2]
+    ordered = clickstream.sort_by_metric(spark.createDataFrame([("a", 1), ("b", 3), ("c", 3)], "k string, n long"),
+                                         "n", "k").collect()
+    assert [r["k"] for r in ordered] == ["b", "c", "a"]
+
+
+def test_load_labelled_text(spark, tmp_path):
+    from clickscope.sources.tables import load_labelled_text
+    # made-up review rows for the test
+    path = str(tmp_path / "corpus")
+    spark.createDataFrame([(7, "fine film", "positive")], "rid long, review string, sentiment string") \
+         .write.mode("overwrite").csv(path, header=True)
+    df = load_labelled_text(spark, path, "csv", "review", "sentiment", "rid")
+    assert df.columns == ["text", "label", "doc_id"]
+    assert df.first()["label"] == "positive"

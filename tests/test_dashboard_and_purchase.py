@@ -6,7 +6,7 @@ import pytest
 from clickscope.operators import customers, metrics
 from clickscope.operators.ordering import exact_split, split_quotas
 from clickscope.plans import dashboard, purchase
-from conftest import assert_frame_matches_sql, duck_rows, sf_dir
+from sqlcheck import assert_frame_matches_sql, duck_rows, sf_dir
 
 SQL_CASES = [
     (dashboard.shoppers_in_regions, dashboard.SHOPPERS_IN_REGIONS_SQL),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickscope.plans import clicks, generated, jobs
-from conftest import assert_frame_matches_sql, duck_rows, sf_dir
+from sqlcheck import assert_frame_matches_sql, duck_rows, sf_dir
 
 
 def test_modular_report_closed_forms(spark):

@@ -7,7 +7,7 @@ import pytest
 from clickscope.plans import clicks, jobs, streams
 from clickscope.operators import cleaning
 from clickscope.streaming import clicks as sc
-from conftest import assert_frame_matches_sql, duck_rows, sf_dir
+from sqlcheck import assert_frame_matches_sql, duck_rows, sf_dir
 
 SQL_CASES = [
     (streams.stream_click_ingest, jobs.CLICK_LOG_INGEST_SQL),
