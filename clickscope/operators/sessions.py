@@ -11,8 +11,8 @@ bucket is summarised to one row (first and last time, local session
 starts), the summaries - at most one per user and bucket - are stitched in
 user order, and the offsets are joined back on the same key.  The big
 side is shuffled once; its partitioning by ``(user, bucket)`` serves the
-window, the summary aggregate and the join.  The result is exact for any
-bucket width.
+removal of copies, the window, the summary aggregate and the join.  The
+result is exact for any bucket width.
 """
 
 from __future__ import annotations
@@ -34,21 +34,25 @@ def annotate_sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTE
                       bucket_minutes: float = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Per event: ``prev_ts``, ``gap_us``, ``is_start`` and ``session_seq``.
 
-    ``events`` holds one row per event with ``event_id``, ``user_id`` and
-    ``ts`` (extra columns are carried along).  Rows with a null user or time
-    are left out.  ``session_seq`` counts from 1 within each user.
+    ``events`` holds ``event_id``, ``user_id`` and ``ts`` (extra columns are
+    carried along); rows with a null user or time are left out, and repeated
+    identical rows count once.  Copies share user and time, hence bucket, so
+    they are removed inside the ``(user, bucket)`` partitioning: the big side
+    is shuffled exactly once.  ``session_seq`` counts from 1 within each user.
     """
     gap = _micros(gap_minutes)
     width = _micros(bucket_minutes)
     us = F.unix_micros("ts")
+    bucket = F.coalesce(((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
     ev = (events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
           .withColumn("_us", us)
-          .withColumn("_bucket", F.floor(F.col("_us") / F.lit(width)).cast("long")))
+          .withColumn("_bucket", bucket)
+          .repartition("user_id", "_bucket")
+          .distinct())
 
     in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("_us", "event_id")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_prev = F.lag("_us").over(in_bucket)
-    ev = ev.withColumn("_prev_local", local_prev)
+    ev = ev.withColumn("_prev_local", F.lag("_us").over(in_bucket))
     local_start = F.when(F.col("_prev_local").isNotNull() & (F.col("_us") - F.col("_prev_local") > gap), 1).otherwise(0)
     ev = ev.withColumn("_local_start", local_start) \
            .withColumn("_local_seq", F.sum("_local_start").over(running))

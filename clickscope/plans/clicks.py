@@ -331,7 +331,8 @@ FROM click_events WHERE ts IS NOT NULL AND epoch_us(received_at) - epoch_us(ts)
 # Sessions
 
 def _session_input(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.distinct_events(_raw(spark, base_dir).select("event_id", "user_id", "ts"))
+    """Rows as stored; the sessioniser removes copies in its own shuffle."""
+    return _raw(spark, base_dir).select("event_id", "user_id", "ts")
 
 
 def event_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
