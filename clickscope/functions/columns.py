@@ -13,7 +13,7 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Characters stripped from both ends of page, event, region and label values.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+EDGE_BLANKS = " \t"
 
 
 def col_of(c: str | Column) -> Column:
@@ -21,13 +21,15 @@ def col_of(c: str | Column) -> Column:
 
 
 def normalise_name(c: str | Column) -> Column:
-    """Surrounding spaces and tabs removed, then lower case; null stays null."""
-    return F.lower(F.regexp_replace(col_of(c), _EDGE_BLANKS, ""))
+    """Surrounding spaces and tabs removed, then lower case; null stays null.
+
+    ``btrim`` strips a character set without a regular expression."""
+    return F.lower(F.btrim(col_of(c), F.lit(EDGE_BLANKS)))
 
 
 def title_name(c: str | Column) -> Column:
     """Surrounding blanks removed, first letter upper case, the rest lower case."""
-    trimmed = F.regexp_replace(col_of(c), _EDGE_BLANKS, "")
+    trimmed = F.btrim(col_of(c), F.lit(EDGE_BLANKS))
     return F.concat(F.upper(F.substring(trimmed, 1, 1)), F.lower(F.substring(trimmed, 2, 1 << 30)))
 
 

@@ -93,18 +93,19 @@ def write_traffic_tables(events: DataFrame, out_dir: str, exact: bool) -> dict[s
 
 def clickstream_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        exact: bool = False) -> DataFrame:
-    """The clickstream job: validate the raw log, quarantine invalid events,
-    write the three traffic tables and return the one-row summary."""
+    """The clickstream job: validate the raw log, write the clean events and
+    the quarantine, write the three traffic tables and return the one-row
+    summary.
+
+    Every metric is computed from the written clean table, so the
+    deduplication shuffle runs once and the later stages restart from files,
+    not from the raw log, if executors are lost."""
     out = out_dir or job_folder(spark, "clickstream_report")
     pages, events, purchases = code_lists(spark, base_dir)
-    raw = tables.click_events(spark, base_dir)
-    cleaning.invalid_events(raw, pages, events).write.mode("overwrite").parquet(f"{out}/quarantine")
-    valid = cleaning.clean_events(raw, pages, events, purchases).persist()
-    try:
-        write_traffic_tables(valid, out, exact)
-        s = clicks.summarize_events(valid, exact=exact, purchases=purchases)
-    finally:
-        valid.unpersist()
+    clean_path, _ = ingest_click_log(tables.click_events(spark, base_dir), pages, events, purchases, out)
+    valid = spark.read.parquet(clean_path).select("event_id", "user_id", "ts", "page", "event", "price")
+    write_traffic_tables(valid, out, exact)
+    s = clicks.summarize_events(valid, exact=exact, purchases=purchases)
     return spark.createDataFrame([(
         s["n_events"], s["users"], s["revenue"], s["conversion"], s["avg_events_per_session"],
         s["median_session_seconds"], s["top_page"], s["top_page_users"], s["busiest_hour"],
