@@ -6,7 +6,9 @@ Gaps are compared in microseconds.
 
 Skew.  One automated client can send a large share of all clicks, so a
 window partitioned by user alone would sort that client's history in one
-task.  Events are therefore windowed per ``(user, time bucket)``; each
+task.  Events are therefore windowed per ``(user, time bucket)``, with the
+bucket width sized per user so that no bucket holds more than about a
+million rows (``with_bucket_widths``); each
 bucket is summarised to one row (first and last time, local session
 starts), the summaries - at most one per user and bucket - are stitched in
 user order, and the offsets are joined back on the same key.  The big
@@ -23,15 +25,48 @@ from pyspark.sql import functions as F
 from clickscope.functions.columns import MICROS_PER_SECOND
 
 DEFAULT_GAP_MINUTES = 30
-DEFAULT_BUCKET_MINUTES = 60
+DEFAULT_BUCKET_MINUTES = None  # sized per user, see bucket_widths
+# Target rows per (user, bucket) window partition, and the bucket widths.
+ROWS_PER_BUCKET = 1_000_000
+WIDEST_BUCKET_US = 24 * 3600 * MICROS_PER_SECOND
+NARROWEST_BUCKET_US = MICROS_PER_SECOND
+# Hot users are broadcast to every task; beyond this many, all users get the
+# narrowest bucket instead (still exact, just more stitching rows).
+MAX_HOT_USERS = 100_000
 
 
 def _micros(minutes: float) -> int:
     return int(round(minutes * 60 * MICROS_PER_SECOND))
 
 
+def with_bucket_widths(events: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``_width``, the bucket width in microseconds for each row's user.
+
+    One cheap aggregate counts rows per user (map-side combined, one row per
+    user leaves each task).  Users with at most ``rows_per_bucket`` rows get
+    day-wide buckets, so their stitching rows stay few.  A hotter user gets
+    buckets narrow enough that even all of its rows falling in one day would
+    leave about ``rows_per_bucket`` rows per bucket (one second at the
+    narrowest).  The hot list has at most ``rows / rows_per_bucket`` entries;
+    it is fetched, checked against ``MAX_HOT_USERS`` and broadcast, so the
+    big side is never shuffled by user."""
+    hot = (events.groupBy("user_id").agg(F.count("*").alias("n"))
+           .filter(F.col("n") > rows_per_bucket).limit(MAX_HOT_USERS + 1).collect())
+    if len(hot) > MAX_HOT_USERS:
+        return events.withColumn("_width", F.lit(NARROWEST_BUCKET_US))
+    if not hot:
+        return events.withColumn("_width", F.lit(WIDEST_BUCKET_US))
+    widths = events.sparkSession.createDataFrame(
+        [(r["user_id"], max(NARROWEST_BUCKET_US, WIDEST_BUCKET_US * rows_per_bucket // r["n"])) for r in hot],
+        "user_id long, _hot_width long")
+    return (events.join(F.broadcast(widths), "user_id", "left")
+            .withColumn("_width", F.coalesce(F.col("_hot_width"), F.lit(WIDEST_BUCKET_US)))
+            .drop("_hot_width"))
+
+
 def annotate_sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES,
-                      bucket_minutes: float = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                      bucket_minutes: float | None = DEFAULT_BUCKET_MINUTES,
+                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Per event: ``prev_ts``, ``gap_us``, ``is_start`` and ``session_seq``.
 
     ``events`` holds ``event_id``, ``user_id`` and ``ts`` (extra columns are
@@ -41,12 +76,18 @@ def annotate_sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTE
     is shuffled exactly once.  ``session_seq`` counts from 1 within each user.
     """
     gap = _micros(gap_minutes)
-    width = _micros(bucket_minutes)
+    known = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    if bucket_minutes:
+        known = known.withColumn("_width", F.lit(_micros(bucket_minutes)))
+    else:
+        known = with_bucket_widths(known, rows_per_bucket)
     us = F.unix_micros("ts")
-    bucket = F.coalesce(((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
-    ev = (events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    width = F.col("_width")
+    bucket = F.coalesce(((us - F.pmod(us, width)) / width).cast("long"), F.lit(0).cast("long"))
+    ev = (known
           .withColumn("_us", us)
           .withColumn("_bucket", bucket)
+          .drop("_width")
           .repartition("user_id", "_bucket")
           .distinct())
 
@@ -84,7 +125,7 @@ def annotate_sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTE
     )
 
 
-def event_gaps(events: DataFrame, bucket_minutes: float = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+def event_gaps(events: DataFrame, bucket_minutes: float | None = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Previous event time of the same user and the gap to it in seconds."""
     ann = annotate_sessions(events.select("event_id", "user_id", "ts"), bucket_minutes=bucket_minutes)
     return ann.select("event_id", "user_id", "ts", "prev_ts",
@@ -92,21 +133,23 @@ def event_gaps(events: DataFrame, bucket_minutes: float = DEFAULT_BUCKET_MINUTES
 
 
 def session_starts(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES,
-                   bucket_minutes: float = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                   bucket_minutes: float | None = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """1 on a user's first event or after a gap strictly above the limit, else 0."""
     ann = annotate_sessions(events.select("event_id", "user_id", "ts"), gap_minutes, bucket_minutes)
     return ann.select("event_id", "user_id", "ts", "is_start")
 
 
 def sessionize(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES,
-               bucket_minutes: float = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+               bucket_minutes: float | None = DEFAULT_BUCKET_MINUTES,
+               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Each event with its session number within the user, from 1."""
-    ann = annotate_sessions(events.select("event_id", "user_id", "ts"), gap_minutes, bucket_minutes)
+    ann = annotate_sessions(events.select("event_id", "user_id", "ts"), gap_minutes, bucket_minutes,
+                            rows_per_bucket)
     return ann.select("event_id", "user_id", "ts", "session_seq")
 
 
 def sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES,
-             bucket_minutes: float = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+             bucket_minutes: float | None = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """One row per ``(user_id, session_seq)``: first and last time, event
     count and duration in seconds.  The grouping aggregates map-side, so a
     long burst of one client is combined before the shuffle."""

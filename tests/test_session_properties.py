@@ -54,3 +54,17 @@ def test_sessions_agree_with_session_window(spark):
     ours = sessions.sessions(df).count()
     theirs = df.groupBy("user_id", F.session_window("ts", "30 minutes")).count().count()
     assert ours == theirs
+
+
+def test_hot_users_get_narrow_buckets(spark):
+    """With a tiny row target every user is hot; the result must not change."""
+    from pyspark.sql import functions as F
+    rows = [(i, i % 3, EPOCH + timedelta(seconds=(i * 97) % 20000)) for i in range(600)]
+    df = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp")
+    widths = {r["user_id"]: r["_width"] for r in sessions.with_bucket_widths(df, 50)
+              .select("user_id", "_width").distinct().collect()}
+    assert all(w < sessions.WIDEST_BUCKET_US for w in widths.values())
+    a = {r["event_id"]: r["session_seq"] for r in sessions.sessionize(df, 30, None, rows_per_bucket=50).collect()}
+    b = {r["event_id"]: r["session_seq"] for r in sessions.sessionize(df, 30, 24 * 60).collect()}
+    assert a == b == brute_force([(e, u, int((t - EPOCH).total_seconds() * 1_000_000)) for e, u, t in rows])
+    assert df.select(F.count("*")).first()[0] == 600
