@@ -23,11 +23,14 @@ from clickscope.streaming import inbox as si
 
 CLICK_FILE = "click_events.parquet"
 INBOX_FILE = "review_inbox.parquet"
+# Bumped whenever a stream's state or output layout changes, so a new
+# layout never resumes from an old checkpoint.
+STATE_VERSION = 1
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return job_folder(spark, f"streams/{job}/{tag}")
+    return job_folder(spark, f"streams/v{STATE_VERSION}/{job}/{tag}")
 
 
 def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:
