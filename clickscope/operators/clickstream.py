@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickscope.functions.columns import conditional_amount, hour_start
+from clickscope.functions.columns import conditional_amount, hour_start, utc_date
 from clickscope.operators.cleaning import PURCHASE, is_other_event, is_purchase
 
 SKETCH_RSD = 0.05
@@ -166,6 +166,40 @@ def page_conversion(events: DataFrame, purchases: Iterable[str] = (PURCHASE,)) -
             .select("page", "visitors", "buyers", "conversion", "revenue"))
 
 
+def daily_active_users(clicks: DataFrame) -> DataFrame:
+    """Exact distinct non-null users per UTC day with events."""
+    return (clicks.filter(F.col("ts").isNotNull())
+            .groupBy(utc_date("ts").alias("day"))
+            .agg(F.count_distinct("user_id").alias("users")))
+
+
+# Client platform: "bot" for agents naming a bot, otherwise the first word
+# inside the agent's parentheses (Windows, Macintosh, Linux, ...).
+BOT_MARKER = "bot"
+PLATFORM_PATTERN = r"\(([A-Za-z]+)"
+
+
+def client_platform(agent: str | Column = "user_agent") -> Column:
+    a = F.col(agent) if isinstance(agent, str) else agent
+    word = F.regexp_extract(a, PLATFORM_PATTERN, 1)
+    return (F.when(a.isNull(), F.lit(None))
+            .when(F.lower(a).contains(BOT_MARKER), F.lit("bot"))
+            .when(word == "", F.lit("other"))
+            .otherwise(word))
+
+
+def client_traffic(events: DataFrame, purchases: Iterable[str] = (PURCHASE,)) -> DataFrame:
+    """Per client platform: events, distinct users and distinct buyers."""
+    buy = is_purchase("event", purchases)
+    per_user = (events.groupBy(client_platform("user_agent").alias("client"), "user_id")
+                .agg(F.count("*").alias("n"), F.max(buy.cast("int")).alias("b")))
+    known = F.col("user_id").isNotNull()
+    return per_user.groupBy("client").agg(
+        F.sum("n").alias("n_events"),
+        F.count(F.when(known, 1)).alias("users"),
+        F.count(F.when(known & (F.col("b") == 1), 1)).alias("buyers"))
+
+
 def top_page(clicks: DataFrame, exact: bool = True) -> DataFrame:
     """The non-null page with the most distinct users (ties: smallest name)."""
     name = "n_users" if exact else "approx_users"

@@ -192,6 +192,23 @@ def session_summary(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES)
             "median_session_seconds": median}
 
 
+def session_conversion(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES,
+                       purchases=("purchase",)) -> DataFrame:
+    """Per entry page (the page of a session's first event): sessions, those
+    with a purchase, and their share.
+
+    ``events`` holds one row per event with ``event_id``, ``user_id``,
+    ``ts`` and normalised ``page`` and ``event``."""
+    ann = annotate_sessions(events.select("event_id", "user_id", "ts", "page", "event"), gap_minutes)
+    per_session = (ann.groupBy("user_id", "session_seq")
+                   .agg(F.min_by("page", F.struct("ts", "event_id")).alias("entry_page"),
+                        F.max(F.coalesce(F.col("event").isin(list(purchases)), F.lit(False)).cast("int"))
+                        .alias("bought")))
+    return (per_session.groupBy("entry_page")
+            .agg(F.count("*").alias("n_sessions"), F.sum("bought").cast("long").alias("purchase_sessions"))
+            .withColumn("conversion", F.col("purchase_sessions") / F.col("n_sessions")))
+
+
 def user_session_profile(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Per user: sessions, events, total and longest session time, first and
     last event time.  (Purchase flags are joined by the caller.)"""

@@ -440,6 +440,47 @@ SELECT ss.user_id, count(*) AS n_sessions, sum(n_events)::BIGINT AS n_events,
 FROM ss JOIN b ON ss.user_id = b.user_id GROUP BY ss.user_id"""
 
 
+def session_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of 30-minute sessions with a purchase, per entry page."""
+    return sessions.session_conversion(_events(spark, base_dir, ("user_id", "ts", "page", "event")))
+
+
+SESSION_CONVERSION_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """,
+ps AS (SELECT user_id, session_seq, arg_min_null(page, (ts, event_id)) AS entry_page,
+              max(CASE WHEN event = 'purchase' THEN 1 ELSE 0 END) AS bought
+       FROM (SELECT sq.*, ev.page, ev.event FROM sq JOIN ev ON sq.event_id = ev.event_id)
+       GROUP BY user_id, session_seq)
+SELECT entry_page, count(*) AS n_sessions, sum(bought)::BIGINT AS purchase_sessions,
+       sum(bought)::DOUBLE / count(*) AS conversion
+FROM ps GROUP BY entry_page"""
+
+
+def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct users per UTC day."""
+    return clickstream.daily_active_users(_raw(spark, base_dir).select("user_id", "ts"))
+
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(to_timestamp((epoch_us(ts) // 86400000000) * 86400) AS DATE) AS day, count(DISTINCT user_id) AS users
+FROM click_events WHERE ts IS NOT NULL GROUP BY 1"""
+
+
+def client_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events, users and buyers per client platform parsed from the user agent."""
+    return clickstream.client_traffic(_events(spark, base_dir, ("user_id", "event", "user_agent")))
+
+
+CLIENT_TRAFFIC_SQL = "WITH" + _NORM_EVENTS_SQL.replace(
+    "any_value(price) AS price", "any_value(price) AS price, any_value(user_agent) AS user_agent") + r""",
+c AS (SELECT *, CASE WHEN user_agent IS NULL THEN NULL
+                     WHEN contains(lower(user_agent), 'bot') THEN 'bot'
+                     WHEN regexp_extract(user_agent, '\(([A-Za-z]+)', 1) = '' THEN 'other'
+                     ELSE regexp_extract(user_agent, '\(([A-Za-z]+)', 1) END AS client FROM ev)
+SELECT client, count(*) AS n_events, count(DISTINCT user_id) AS users,
+       count(DISTINCT user_id) FILTER (WHERE event = 'purchase') AS buyers
+FROM c GROUP BY client"""
+
+
 # ---------------------------------------------------------------------------
 # One-row reports
 

@@ -90,3 +90,17 @@ def test_load_labelled_text(spark, tmp_path):
     df = load_labelled_text(spark, path, "csv", "review", "sentiment", "rid")
     assert df.columns == ["text", "label", "doc_id"]
     assert df.first()["label"] == "positive"
+
+
+ADDED = [
+    (clicks.session_conversion, clicks.SESSION_CONVERSION_SQL),
+    (clicks.daily_active_users, clicks.DAILY_ACTIVE_USERS_SQL),
+    (clicks.client_traffic, clicks.CLIENT_TRAFFIC_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", ADDED, ids=[q.__name__ for q, _ in ADDED])
+def test_added_views_match_sql(spark, folder, query, sql):
+    base = sf_dir(folder)
+    assert_frame_matches_sql(query(spark, base), sql, base)
