@@ -5,7 +5,8 @@ split all need to know, for each row, how much lies before it in some order.
 A window without ``partitionBy`` would answer that in one task.  Instead:
 
 1. cut the order key into about ``n_buckets`` ranges at approximate
-   quantiles (one sampling job, ``n_buckets`` numbers on the driver);
+   quantiles (one sampling job, ``n_buckets`` numbers on the driver; the
+   count grows with the data, see ``buckets_for``);
 2. total each range (a small aggregate) and turn the totals into offsets
    with a window over at most ``n_buckets`` rows per stratum;
 3. inside each range, a window partitioned by the range gives the local
@@ -29,7 +30,15 @@ from pyspark.sql import functions as F
 from clickscope.functions.columns import keyed_hash53
 
 DEFAULT_BUCKETS = 512
+MAX_BUCKETS = 65_536
+ROWS_PER_RANGE = 2_000_000
 SMALL_DISTINCT = 100_000
+
+
+def buckets_for(n_rows: int) -> int:
+    """Ranges for ``n_rows`` rows: about ``ROWS_PER_RANGE`` rows per range,
+    between ``DEFAULT_BUCKETS`` and ``MAX_BUCKETS``."""
+    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, math.ceil(n_rows / ROWS_PER_RANGE))))
 MAX_STRATA = 10_000
 
 
@@ -42,7 +51,7 @@ def _cut_points(df: DataFrame, key: str, n_buckets: int, rel_err: float) -> list
 
 def ordered_prefix(df: DataFrame, order_cols: Sequence[str], sums: Mapping[str, Column],
                    by: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS,
-                   rel_err: float = 1e-3) -> DataFrame:
+                   rel_err: float | None = None) -> DataFrame:
     """Add ``prefix_<name>``: the sum of ``sums[name]`` over all rows strictly
     before this one in ``(by..., order_cols...)`` order, restarting per ``by``.
 
@@ -53,6 +62,7 @@ def ordered_prefix(df: DataFrame, order_cols: Sequence[str], sums: Mapping[str,
     lead = order_cols[0]
     work = df.select("*", F.col(lead).cast("double").alias("_lead"),
                      *[c.alias(f"_val_{name}") for name, c in sums.items()])
+    rel_err = rel_err if rel_err is not None else min(1e-3, 0.25 / n_buckets)
     splits = _cut_points(work, "_lead", n_buckets, rel_err)
     bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_range",
                           handleInvalid="keep").transform(work)
@@ -100,7 +110,7 @@ def exact_median(values: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKET
         if distinct <= SMALL_DISTINCT:
             # few distinct values (checked): their counts fit on the driver
             return _median_of_counts(sorted((r[0], r[1]) for r in counts.collect()), lo, hi)
-        pre = ordered_prefix(counts, [column], {"n": F.col("n")}, n_buckets=n_buckets)
+        pre = ordered_prefix(counts, [column], {"n": F.col("n")}, n_buckets=max(n_buckets, buckets_for(distinct)))
         cond = ((F.col("prefix_n") <= lo) & (F.lit(lo) < F.col("prefix_n") + F.col("n"))) | \
                ((F.col("prefix_n") <= hi) & (F.lit(hi) < F.col("prefix_n") + F.col("n")))
         rows = pre.filter(cond).select(column, "prefix_n", "n").collect()
@@ -155,6 +165,7 @@ def exact_split(df: DataFrame, id_col: str, test_size: float, seed: int,
     else:
         sizes = {None: keyed.count()}
     quotas = split_quotas(sizes, test_size, stratified=bool(strata))
+    n_buckets = max(n_buckets, buckets_for(sum(sizes.values())))
     pre = ordered_prefix(keyed, ["_u", id_col], {"rank": F.lit(1)}, by=by, n_buckets=n_buckets)
     if strata:
         quota = None
