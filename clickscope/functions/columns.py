@@ -17,6 +17,7 @@ EDGE_BLANKS = " \t"
 
 
 def col_of(c: str | Column) -> Column:
+    """A Column for a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

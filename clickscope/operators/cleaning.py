@@ -99,6 +99,7 @@ def invalid_reason(pages: Sequence[str], events: Sequence[str], ts: str = "ts",
 
 
 def with_invalid_reason(raw: DataFrame, pages: Sequence[str], events: Sequence[str]) -> DataFrame:
+    """Add ``reason``, the first failing check (null when valid)."""
     return raw.withColumn("reason", invalid_reason(pages, events))
 
 

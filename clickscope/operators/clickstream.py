@@ -61,6 +61,7 @@ def filter_event(events: DataFrame, value: str = PURCHASE, negate: bool = False)
 
 
 def unique_users(clicks: DataFrame, exact: bool = True) -> DataFrame:
+    """Distinct non-null users, exact or by sketch."""
     name = "users" if exact else "approx_users"
     return clicks.agg(_distinct(F.col("user_id"), exact).alias(name))
 
@@ -85,11 +86,13 @@ def page_counts(events: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def total_revenue(events: DataFrame, purchases: Iterable[str] = (PURCHASE,)) -> DataFrame:
+    """Sum of purchase prices (null as 0); 0.0 on empty input."""
     amount = conditional_amount(is_purchase("event", purchases), "price")
     return events.agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("revenue"))
 
 
 def purchase_amounts(events: DataFrame, purchases: Iterable[str] = (PURCHASE,)) -> DataFrame:
+    """The revenue amount of each event."""
     return events.select("event_id", conditional_amount(is_purchase("event", purchases), "price").alias("amount"))
 
 
@@ -115,11 +118,13 @@ def buyers_and_visitors(clicks: DataFrame, exact: bool = True,
 
 
 def unique_buyers(clicks: DataFrame, exact: bool = True, purchases: Iterable[str] = (PURCHASE,)) -> DataFrame:
+    """Distinct users with a purchase, exact or by sketch."""
     name = "buyers" if exact else "approx_buyers"
     return clicks.agg(_distinct(F.when(is_purchase("event", purchases), F.col("user_id")), exact).alias(name))
 
 
 def unique_visitors(clicks: DataFrame, exact: bool = True, purchases: Iterable[str] = (PURCHASE,)) -> DataFrame:
+    """Distinct users with a non-null, non-purchase event, exact or by sketch."""
     name = "visitors" if exact else "approx_visitors"
     return clicks.agg(_distinct(F.when(is_other_event("event", purchases), F.col("user_id")), exact).alias(name))
 
@@ -180,6 +185,7 @@ PLATFORM_PATTERN = r"\(([A-Za-z]+)"
 
 
 def client_platform(agent: str | Column = "user_agent") -> Column:
+    """Client platform of a user agent: bot, the first word in its parentheses, or other."""
     a = F.col(agent) if isinstance(agent, str) else agent
     word = F.regexp_extract(a, PLATFORM_PATTERN, 1)
     return (F.when(a.isNull(), F.lit(None))
@@ -220,6 +226,7 @@ def purchase_events(events: DataFrame, purchases: Iterable[str] = (PURCHASE,)) -
 
 
 def non_purchase_events(events: DataFrame, purchases: Iterable[str] = (PURCHASE,)) -> DataFrame:
+    """Non-null events other than purchases, with the normalised event."""
     return events.filter(is_other_event("event", purchases)).select("event_id", "user_id", "ts", "event")
 
 

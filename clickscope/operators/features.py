@@ -32,6 +32,7 @@ def propensity(intercept: float = DEFAULT_INTERCEPT) -> Column:
 
 
 def distinct_visitors(df: DataFrame, key: str = "visitor_id") -> DataFrame:
+    """One row per visitor; repeated rows are identical copies."""
     return df.dropDuplicates([key])
 
 

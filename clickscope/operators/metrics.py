@@ -121,5 +121,6 @@ def class_report_rows(counts: dict, classes: Sequence, names: Sequence[str] | No
 def classification_report(spark: SparkSession, scored: DataFrame, classes: Sequence,
                           names: Sequence[str] | None = None, label: str = "label",
                           prediction: str = "prediction", with_accuracy_row: bool = True) -> DataFrame:
+    """The class report as a DataFrame."""
     rows, _ = class_report_rows(confusion(scored, label, prediction), classes, names, with_accuracy_row)
     return spark.createDataFrame(rows, REPORT_SCHEMA)

@@ -161,10 +161,12 @@ def sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES,
 
 
 def session_lengths(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Events per session."""
     return sessions(events, gap_minutes).select("user_id", "session_seq", "n_events")
 
 
 def session_durations(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """First and last time and duration of each session."""
     return sessions(events, gap_minutes).select("user_id", "session_seq", "start_ts", "end_ts", "duration_seconds")
 
 

@@ -91,6 +91,7 @@ def unique_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact number of distinct users with at least one purchase."""
     return clickstream.unique_buyers(_rows(spark, base_dir, ("user_id", "event")), exact=True)
 
 
@@ -99,10 +100,12 @@ SELECT count(DISTINCT user_id) FILTER (WHERE event = 'purchase') AS buyers FROM
 
 
 def unique_buyers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch estimate of distinct users with a purchase."""
     return clickstream.unique_buyers(_rows(spark, base_dir, ("user_id", "event")), exact=False)
 
 
 def unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact number of distinct users with a non-null, non-purchase event."""
     return clickstream.unique_visitors(_rows(spark, base_dir, ("user_id", "event")), exact=True)
 
 
@@ -111,6 +114,7 @@ SELECT count(DISTINCT user_id) FILTER (WHERE event IS NOT NULL AND event <> 'pur
 
 
 def unique_visitors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch estimate of distinct users with a non-null, non-purchase event."""
     return clickstream.unique_visitors(_rows(spark, base_dir, ("user_id", "event")), exact=False)
 
 
@@ -159,6 +163,7 @@ FROM cr GROUP BY page"""
 
 
 def page_unique_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch estimates of distinct users per page, largest first, with rank."""
     return clickstream.page_unique_users(_rows(spark, base_dir, ("user_id", "page")), exact=False)
 
 
@@ -172,6 +177,7 @@ SELECT coalesce(sum(CASE WHEN event = 'purchase' THEN coalesce(price, 0.0) ELSE
 
 
 def purchase_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue amount of every distinct event: the price on purchases, else 0.0."""
     return clickstream.purchase_amounts(_events(spark, base_dir, ("event", "price")))
 
 
@@ -180,6 +186,7 @@ SELECT event_id, CASE WHEN event = 'purchase' THEN coalesce(price, 0.0) ELSE 0.0
 
 
 def purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct purchase events with price as stored."""
     return clickstream.purchase_events(_events(spark, base_dir, ("user_id", "ts", "event", "price")))
 
 
@@ -188,6 +195,7 @@ SELECT event_id, user_id, ts, price FROM ev WHERE event = 'purchase'"""
 
 
 def non_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct events that are not purchases (null events excluded)."""
     return clickstream.non_purchase_events(_events(spark, base_dir, ("user_id", "ts", "event")))
 
 
@@ -205,6 +213,7 @@ SELECT {_HOUR_SQL} AS hour, count(*) AS n_events FROM ev WHERE ts IS NOT NULL GR
 
 
 def hourly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events, purchases, revenue and distinct buyers per UTC hour."""
     return clickstream.hourly_revenue(_events(spark, base_dir, ("user_id", "ts", "event", "price")))
 
 
@@ -226,6 +235,7 @@ SELECT page, count(*) AS n_events FROM ev GROUP BY page"""
 
 
 def page_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visitors, buyers, conversion and purchase revenue per page."""
     return clickstream.page_conversion(_events(spark, base_dir, ("user_id", "page", "event", "price")))
 
 
@@ -253,6 +263,7 @@ SELECT ev.event_id, ev.page, sp.page_idx, sp.section FROM ev LEFT JOIN site_page
 
 
 def top_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The page with the most distinct users (exact), ties by name."""
     return clickstream.top_page(_rows(spark, base_dir, ("user_id", "page")), exact=True)
 
 
@@ -262,10 +273,12 @@ HAVING count(DISTINCT user_id) > 0 ORDER BY n_users DESC, page ASC LIMIT 1"""
 
 
 def top_page_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The page with the most distinct users by sketch estimates."""
     return clickstream.top_page(_rows(spark, base_dir, ("user_id", "page")), exact=False)
 
 
 def busiest_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The UTC hour with the most events, ties by the earliest."""
     return clickstream.busiest_hour(_events(spark, base_dir, ("ts",)))
 
 
@@ -336,6 +349,7 @@ def _session_input(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event's previous event time for the same user and the gap to it."""
     return sessions.event_gaps(_session_input(spark, base_dir))
 
 
@@ -347,6 +361,7 @@ FROM (SELECT event_id, user_id, ts, lag(ts) OVER (PARTITION BY user_id ORDER BY
 
 
 def session_starts(spark: SparkSession, base_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Flag on every event that opens a session (first event or gap above the limit)."""
     return sessions.session_starts(_session_input(spark, base_dir), gap_minutes)
 
 
@@ -356,6 +371,7 @@ FROM g"""
 
 
 def sessionize(spark: SparkSession, base_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Session number of every event within its user."""
     return sessions.sessionize(_session_input(spark, base_dir), gap_minutes)
 
 
@@ -364,6 +380,7 @@ SELECT event_id, user_id, ts, CAST(session_seq AS BIGINT) AS session_seq FROM sq
 
 
 def session_lengths(spark: SparkSession, base_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Events per session, sessions keyed by user and session number."""
     return sessions.session_lengths(_session_input(spark, base_dir), gap_minutes)
 
 
@@ -372,6 +389,7 @@ SELECT user_id, CAST(session_seq AS BIGINT) AS session_seq, n_events FROM ss"""
 
 
 def session_durations(spark: SparkSession, base_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """First and last time and length in seconds of every session."""
     return sessions.session_durations(_session_input(spark, base_dir), gap_minutes)
 
 
@@ -380,6 +398,7 @@ SELECT user_id, CAST(session_seq AS BIGINT) AS session_seq, start_ts, end_ts, du
 
 
 def session_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many sessions have each number of events (30-minute gap)."""
     return sessions.session_length_distribution(_session_input(spark, base_dir), 30)
 
 
@@ -542,6 +561,7 @@ def summarize_events(events: DataFrame, exact: bool = True, gap_minutes: float =
 
 
 def summary_frame(spark: SparkSession, s: dict, users_name: str = "users") -> DataFrame:
+    """The one-row report as a DataFrame with the report schema."""
     schema = T.StructType([T.StructField(users_name if f.name == "users" else f.name, f.dataType)
                            for f in SUMMARY_SCHEMA.fields])
     return spark.createDataFrame([tuple(s[f.name] for f in SUMMARY_SCHEMA.fields)], schema)

@@ -116,6 +116,7 @@ def _propensity_scored(spark: SparkSession, base_dir: str, intercept: float) ->
 
 
 def propensity_accuracy(spark: SparkSession, base_dir: str, intercept: float = feats.DEFAULT_INTERCEPT) -> DataFrame:
+    """Share of complete visitor rows the rule-based propensity labels correctly."""
     return metrics.accuracy(_propensity_scored(spark, base_dir, intercept))
 
 
@@ -129,6 +130,7 @@ SELECT count(*) AS n, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS
 
 
 def propensity_roc_auc(spark: SparkSession, base_dir: str, intercept: float = feats.DEFAULT_INTERCEPT) -> DataFrame:
+    """Exact ROC AUC of the rule-based propensity against observed purchases."""
     return metrics.roc_auc(_propensity_scored(spark, base_dir, intercept))
 
 
@@ -144,6 +146,7 @@ FROM c"""
 
 def propensity_classification_report(spark: SparkSession, base_dir: str,
                                      intercept: float = feats.DEFAULT_INTERCEPT) -> DataFrame:
+    """Class report of the rule-based propensity used as a classifier."""
     return metrics.classification_report(spark, _propensity_scored(spark, base_dir, intercept), [0, 1],
                                          with_accuracy_row=True)
 

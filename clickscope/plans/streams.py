@@ -29,6 +29,7 @@ STATE_VERSION = 1
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Checkpoint and output folder of one stream job for one source."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return job_folder(spark, f"streams/v{STATE_VERSION}/{job}/{tag}")
 

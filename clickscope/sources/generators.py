@@ -49,6 +49,7 @@ def uniform_int(u: Column, lo: int, hi: int) -> Column:
 
 
 def uniform_real(u: Column, lo: float, hi: float) -> Column:
+    """Real number in [lo, hi) from a uniform value."""
     return F.lit(lo) + u * F.lit(hi - lo)
 
 
@@ -73,6 +74,7 @@ def poisson(u: Column, mean: float, tail: float = 1e-15) -> Column:
 
 
 def exponential(u: Column, mean: float) -> Column:
+    """Exponential draw with the given mean."""
     return F.lit(-mean) * F.log(u)
 
 
@@ -88,6 +90,7 @@ def weighted_choice(u: Column, labels: Sequence[str], weights: Sequence[float])
 
 
 def default_users(rows_per_part: int) -> int:
+    """User id range of the random click draw."""
     return max(1_000_000, rows_per_part // 10)
 
 

@@ -17,6 +17,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read CSV part files with a header line."""
     reader = spark.read.option("header", True)
     if schema is not None:
         reader = reader.schema(schema)
@@ -29,4 +30,5 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read JSON Lines with a declared schema."""
     return spark.read.schema(schema).json(path)

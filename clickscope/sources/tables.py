@@ -82,6 +82,7 @@ PURCHASE_FEATURES = ["age", "income", "visits", "time_on_site", "clicked_ad"]
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of ``<name>.parquet`` in a table folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -105,28 +106,35 @@ def load_labelled_text(spark: SparkSession, path: str, format: str = "parquet",
 
 
 def click_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw click log."""
     return read_table(spark, base_dir, "click_events")
 
 
 def shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer profile snapshot."""
     return read_table(spark, base_dir, "shoppers")
 
 
 def visitor_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled visitor rows for purchase prediction."""
     return read_table(spark, base_dir, "visitor_features")
 
 
 def reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled film reviews."""
     return read_table(spark, base_dir, "reviews")
 
 
 def review_inbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unlabelled reviews to classify."""
     return read_table(spark, base_dir, "review_inbox")
 
 
 def site_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The page code list."""
     return read_table(spark, base_dir, "site_pages")
 
 
 def event_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event code list."""
     return read_table(spark, base_dir, "event_kinds")

@@ -82,6 +82,7 @@ def read_latest(spark: SparkSession, table: str, keys: Sequence[str], columns: S
 
 
 def read_appended(spark: SparkSession, table: str, columns: Sequence[str], schema: str) -> DataFrame:
+    """All rows of an append-only per-batch table."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(table).select(*columns)
@@ -120,12 +121,14 @@ def run_click_ingest(stream: DataFrame, pages, events, purchases, out_dir: str)
 # Running aggregates
 
 def event_count_updates(stream: DataFrame) -> DataFrame:
+    """Running distinct-event counts per normalised event value."""
     return (distinct_click_stream(stream)
             .groupBy(normalise_name("event").alias("event"))
             .agg(F.count("*").alias("n_events")))
 
 
 def hourly_volume_updates(stream: DataFrame) -> DataFrame:
+    """Running distinct-event counts per one-hour event-time window."""
     return (distinct_click_stream(stream).filter(F.col("ts").isNotNull())
             .groupBy(F.window("ts", "1 hour").alias("w"))
             .agg(F.count("*").alias("n_events"))
@@ -133,6 +136,7 @@ def hourly_volume_updates(stream: DataFrame) -> DataFrame:
 
 
 def hourly_revenue_updates(stream: DataFrame, purchases=(cleaning.PURCHASE,)) -> DataFrame:
+    """Running purchases and revenue per one-hour event-time window."""
     return (distinct_click_stream(stream)
             .filter(F.col("ts").isNotNull() & normalise_name("event").isin(list(purchases)))
             .groupBy(F.window("ts", "1 hour").alias("w"))
@@ -141,6 +145,7 @@ def hourly_revenue_updates(stream: DataFrame, purchases=(cleaning.PURCHASE,)) ->
 
 
 def unique_users_updates(stream: DataFrame, purchases=(cleaning.PURCHASE,), rsd: float = 0.05) -> DataFrame:
+    """Running sketches of distinct users and buyers."""
     buy = normalise_name("event").isin(list(purchases))
     return distinct_click_stream(stream).agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_users"),

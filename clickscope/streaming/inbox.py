@@ -18,6 +18,7 @@ from clickscope.streaming.clicks import run_to_end
 
 def read_inbox_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int = 1) -> DataFrame:
+    """Inbox files of a folder as a stream, in arrival order."""
     return (spark.readStream.schema(REVIEW_INBOX_SCHEMA)
             .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", max_files_per_trigger)
