@@ -19,7 +19,7 @@ result is exact for any bucket width.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import MICROS_PER_SECOND
@@ -211,6 +211,36 @@ def session_conversion(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUT
             .withColumn("conversion", F.col("purchase_sessions") / F.col("n_sessions")))
 
 
+# Funnel steps in order: any event, a product page, the cart (an add-to-cart
+# event or the cart page), the checkout page, a purchase.
+FUNNEL_STEPS = ["visit", "product", "cart", "checkout", "purchase"]
+
+
+def funnel_step(page: str = "page", event: str = "event") -> Column:
+    """The funnel step (1-5) an event reaches; purchases rank highest."""
+    p, e = F.col(page), F.col(event)
+    return (F.when(e == "purchase", 5)
+            .when(p == "checkout", 4)
+            .when((e == "add_to_cart") | (p == "cart"), 3)
+            .when(p == "product", 2)
+            .otherwise(1))
+
+
+def session_funnel(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Per funnel step: the sessions whose furthest step it is, and the
+    sessions that reached at least that step (in any order within the
+    session).  ``events`` holds normalised ``page`` and ``event``."""
+    ann = annotate_sessions(events.select("event_id", "user_id", "ts", "page", "event"), gap_minutes)
+    furthest = ann.groupBy("user_id", "session_seq").agg(F.max(funnel_step()).alias("step"))
+    per_step = furthest.groupBy("step").agg(F.count("*").alias("n_sessions"))
+    # five rows at most, so the unpartitioned window is trivially bounded
+    reached = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    names = F.array(*[F.lit(s) for s in FUNNEL_STEPS])
+    return per_step.select(
+        F.col("step").cast("int").alias("step"), F.get(names, F.col("step") - 1).alias("step_name"),
+        "n_sessions", F.sum("n_sessions").over(reached).alias("reached"))
+
+
 def user_session_profile(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Per user: sessions, events, total and longest session time, first and
     last event time.  (Purchase flags are joined by the caller.)"""

@@ -474,6 +474,25 @@ SELECT entry_page, count(*) AS n_sessions, sum(bought)::BIGINT AS purchase_sessi
 FROM ps GROUP BY entry_page"""
 
 
+def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions per furthest funnel step (visit, product, cart, checkout,
+    purchase) and the sessions reaching at least each step."""
+    return sessions.session_funnel(_events(spark, base_dir, ("user_id", "ts", "page", "event")))
+
+
+SESSION_FUNNEL_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """,
+st AS (SELECT sq.user_id, sq.session_seq,
+              max(CASE WHEN ev.event = 'purchase' THEN 5 WHEN ev.page = 'checkout' THEN 4
+                       WHEN ev.event = 'add_to_cart' OR ev.page = 'cart' THEN 3
+                       WHEN ev.page = 'product' THEN 2 ELSE 1 END) AS step
+       FROM sq JOIN ev ON sq.event_id = ev.event_id GROUP BY sq.user_id, sq.session_seq),
+ps AS (SELECT step, count(*) AS n_sessions FROM st GROUP BY step)
+SELECT CAST(step AS INTEGER) AS step,
+       (['visit', 'product', 'cart', 'checkout', 'purchase'])[step] AS step_name, n_sessions,
+       sum(n_sessions) OVER (ORDER BY step DESC ROWS UNBOUNDED PRECEDING)::BIGINT AS reached
+FROM ps"""
+
+
 def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct users per UTC day."""
     return clickstream.daily_active_users(_raw(spark, base_dir).select("user_id", "ts"))

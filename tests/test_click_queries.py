@@ -96,6 +96,7 @@ ADDED = [
     (clicks.session_conversion, clicks.SESSION_CONVERSION_SQL),
     (clicks.daily_active_users, clicks.DAILY_ACTIVE_USERS_SQL),
     (clicks.client_traffic, clicks.CLIENT_TRAFFIC_SQL),
+    (clicks.session_funnel, clicks.SESSION_FUNNEL_SQL),
 ]
 
 
