@@ -22,8 +22,12 @@ TEST_SIZE = 0.3
 SEED = 42
 
 
-def _visitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feats.distinct_visitors(tables.visitor_features(spark, base_dir))
+def _visitors(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct visitors; with ``columns``, only those (and the key) are read."""
+    df = tables.visitor_features(spark, base_dir)
+    if columns is not None:
+        df = df.select("visitor_id", *columns)
+    return feats.distinct_visitors(df)
 
 
 def _complete(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +53,8 @@ _RAW_SCORE_SQL = ("(0.2::DOUBLE + 0.01::DOUBLE * (age - 30) + 0.00002::DOUBLE *
 
 def purchase_propensity(spark: SparkSession, base_dir: str, intercept: float = feats.DEFAULT_INTERCEPT) -> DataFrame:
     """Rule-based purchase propensity per visitor, clipped to [0, 1]."""
-    return _visitors(spark, base_dir).select("visitor_id", feats.propensity(intercept).alias("score"))
+    used = ["age", "income", "clicked_ad", "visits"]
+    return _visitors(spark, base_dir, used).select("visitor_id", feats.propensity(intercept).alias("score"))
 
 
 PURCHASE_PROPENSITY_SQL = f"""WITH {_DISTINCT_SQL}
