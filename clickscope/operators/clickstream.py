@@ -233,8 +233,9 @@ def non_purchase_events(events: DataFrame, purchases: Iterable[str] = (PURCHASE,
 def page_index(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Attach page code and section from the page list; null when not listed.
 
-    The page list is a code list, so it is broadcast (its size is checked by
-    ``cleaning.code_values`` style callers or bounded by the code domain)."""
+    The page list is a small code list (callers check its size with
+    ``cleaning.code_values``), so it is broadcast and the events are not
+    shuffled."""
     return (events.select("event_id", "page")
             .join(F.broadcast(pages.select("page", "page_idx", "section")), on="page", how="left")
             .select("event_id", "page", "page_idx", "section"))
