@@ -204,7 +204,7 @@ def purchase_logistic_predictions(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def _fitted_forest(split: DataFrame):
-    return models.fit_forest(split.filter(F.col("split") == "train"), PURCHASE_FEATURES)
+    return models.fit_forest(split.filter(F.col("split") == "train"), PURCHASE_FEATURES, key="visitor_id")
 
 
 def _scored_forest(split: DataFrame, model) -> DataFrame:

@@ -141,3 +141,13 @@ def test_auc_distributed_path_matches_small_path(spark, monkeypatch):
     big = m.roc_auc(df).first()
     assert (small["n_pos"], small["n_neg"]) == (big["n_pos"], big["n_neg"]) == (200, 200)
     assert small["roc_auc"] == pytest.approx(big["roc_auc"], abs=1e-12)
+
+
+def test_forest_does_not_depend_on_partitioning(spark):
+    from clickscope.operators import models
+    from clickscope.sources.tables import PURCHASE_FEATURES
+    base = sf_dir("sf0.01")
+    train = purchase._split(spark, base).filter("split = 'train'")
+    a = models.fit_forest(train.repartition(3), PURCHASE_FEATURES, n_trees=10, key="visitor_id")
+    b = models.fit_forest(train.repartition(7), PURCHASE_FEATURES, n_trees=10, key="visitor_id")
+    assert list(a.featureImportances.toArray()) == list(b.featureImportances.toArray())
