@@ -39,7 +39,10 @@ def buckets_for(n_rows: int) -> int:
     """Ranges for ``n_rows`` rows: about ``ROWS_PER_RANGE`` rows per range,
     between ``DEFAULT_BUCKETS`` and ``MAX_BUCKETS``."""
     return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, math.ceil(n_rows / ROWS_PER_RANGE))))
-MAX_STRATA = 10_000
+
+
+# Strata of a split become one literal branch each, so their number is capped.
+MAX_STRATA = 1_000
 
 
 def _cut_points(df: DataFrame, key: str, n_buckets: int, rel_err: float) -> list[float]:
@@ -55,8 +58,9 @@ def ordered_prefix(df: DataFrame, order_cols: Sequence[str], sums: Mapping[str,
     """Add ``prefix_<name>``: the sum of ``sums[name]`` over all rows strictly
     before this one in ``(by..., order_cols...)`` order, restarting per ``by``.
 
-    The first order column must be numeric and non-null.  Rows that tie on
-    every order column are ranked in an unspecified order, so callers either
+    The first order column must be numeric and non-null, and so must the
+    ``by`` columns (offsets are joined on them).  Rows that tie on every
+    order column are ranked in an unspecified order, so callers either
     aggregate to distinct keys or end ``order_cols`` with a unique key.
     """
     lead = order_cols[0]
@@ -154,7 +158,8 @@ def exact_split(df: DataFrame, id_col: str, test_size: float, seed: int,
     (ties by id) in each stratum form the test set.  The assignment is a
     function of the ids alone, so it is the same under any partitioning or
     row order, and every row has the same chance.  Adds a ``split`` column
-    with ``train`` or ``test``; ``id_col`` must be unique and non-null."""
+    with ``train`` or ``test``; ``id_col`` must be unique and non-null, and
+    so must ``strata`` when given."""
     by = [strata] if strata else []
     keyed = df.withColumn("_u", keyed_hash53(seed, stream, id_col))
     if strata:
@@ -162,6 +167,8 @@ def exact_split(df: DataFrame, id_col: str, test_size: float, seed: int,
         if len(sizes_rows) > MAX_STRATA:
             raise ValueError(f"{len(sizes_rows)} strata; at most {MAX_STRATA} are supported")
         sizes = {r[0]: r[1] for r in sizes_rows}
+        if None in sizes:
+            raise ValueError(f"stratum column {strata} holds nulls")
     else:
         sizes = {None: keyed.count()}
     quotas = split_quotas(sizes, test_size, stratified=bool(strata))
@@ -170,7 +177,7 @@ def exact_split(df: DataFrame, id_col: str, test_size: float, seed: int,
     if strata:
         quota = None
         for k, q in quotas.items():
-            cond = F.col(strata).isNull() if k is None else (F.col(strata) == F.lit(k))
+            cond = F.col(strata) == F.lit(k)
             quota = F.when(cond, F.lit(q)) if quota is None else quota.when(cond, F.lit(q))
         quota = quota.otherwise(F.lit(0)) if quota is not None else F.lit(0)
     else:
