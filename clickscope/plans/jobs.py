@@ -22,17 +22,24 @@ from clickscope.session import job_folder
 from clickscope.sources import sinks, tables
 
 CLEAN_COLUMNS = ["event_id", "user_id", "ts", "page", "event", "price", "received_at"]
+# Rows per output file at most: a task heavy with one date still writes
+# files of bounded size.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def ingest_click_log(raw: DataFrame, pages, events, purchases, out_dir: str) -> tuple[str, str]:
     """Split a raw click log into a clean table partitioned by UTC event date
     and a quarantine of invalid events with their reason.
 
+    Each write task sorts its rows by date and writes one file per date it
+    holds, so the file count grows with tasks times days, not with rows.
+
     Copies are identical, so each side is filtered first and deduplicated
     after: the invalid few never travel with the valid rows."""
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
     clean = cleaning.clean_events(raw, pages, events, purchases).withColumn("event_date", utc_date("ts"))
-    clean.write.mode("overwrite").partitionBy("event_date").parquet(clean_path)
+    (clean.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("event_date").parquet(clean_path))
     cleaning.invalid_events(raw, pages, events).write.mode("overwrite").parquet(quarantine_path)
     return clean_path, quarantine_path
 

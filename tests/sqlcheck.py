@@ -1,4 +1,4 @@
-"""DuckDB reference-SQL helpers shared by the test suites."""
+"""Helpers that run a query's SQL statement in DuckDB and compare it with the query."""
 
 import math
 import os
