@@ -87,7 +87,8 @@ def ordered_prefix(df: DataFrame, order_cols: Sequence[str], sums: Mapping[str,
     return out
 
 
-def _median_of_counts(value_counts: list[tuple], lo: int, hi: int) -> float:
+def _median_of_counts(value_counts, lo: int, hi: int) -> float:
+    """Mean of the values at ranks ``lo`` and ``hi`` of sorted (value, count) pairs."""
     seen, found = 0, {}
     for v, c in value_counts:
         for k in (lo, hi):
@@ -97,6 +98,30 @@ def _median_of_counts(value_counts: list[tuple], lo: int, hi: int) -> float:
     return (found[lo] + found[hi]) / 2.0
 
 
+def median_from_counts(counts: DataFrame, column: str, count_col: str, n: int, distinct: int,
+                       n_buckets: int = DEFAULT_BUCKETS) -> float | None:
+    """Exact median from a table of distinct values and their counts, whose
+    total ``n`` and row count ``distinct`` are known."""
+    if not n:
+        return None
+    lo, hi = (n - 1) // 2, n // 2
+    if distinct <= SMALL_DISTINCT:
+        # few distinct values (checked): their counts fit on the driver
+        return _median_of_counts(sorted((r[0], r[1]) for r in counts.select(column, count_col).collect()), lo, hi)
+    pre = ordered_prefix(counts, [column], {"n": F.col(count_col)}, n_buckets=max(n_buckets, buckets_for(distinct)))
+    cond = ((F.col("prefix_n") <= lo) & (F.lit(lo) < F.col("prefix_n") + F.col(count_col))) | \
+           ((F.col("prefix_n") <= hi) & (F.lit(hi) < F.col("prefix_n") + F.col(count_col)))
+    rows = pre.filter(cond).select(column, "prefix_n", count_col).collect()
+
+    def at(k: int) -> float:
+        for r in rows:
+            if r["prefix_n"] <= k < r["prefix_n"] + r[count_col]:
+                return float(r[column])
+        raise RuntimeError(f"rank {k} not found")
+
+    return (at(lo) + at(hi)) / 2.0
+
+
 def exact_median(values: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKETS) -> float | None:
     """Exact median of a numeric column, the mean of the two middle values
     for an even count; None when there is no non-null value.
@@ -107,25 +132,7 @@ def exact_median(values: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKET
               .groupBy(column).agg(F.count("*").alias("n"))).persist()
     try:
         n, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-        n = n or 0
-        if n == 0:
-            return None
-        lo, hi = (n - 1) // 2, n // 2
-        if distinct <= SMALL_DISTINCT:
-            # few distinct values (checked): their counts fit on the driver
-            return _median_of_counts(sorted((r[0], r[1]) for r in counts.collect()), lo, hi)
-        pre = ordered_prefix(counts, [column], {"n": F.col("n")}, n_buckets=max(n_buckets, buckets_for(distinct)))
-        cond = ((F.col("prefix_n") <= lo) & (F.lit(lo) < F.col("prefix_n") + F.col("n"))) | \
-               ((F.col("prefix_n") <= hi) & (F.lit(hi) < F.col("prefix_n") + F.col("n")))
-        rows = pre.filter(cond).select(column, "prefix_n", "n").collect()
-
-        def at(k):
-            for r in rows:
-                if r["prefix_n"] <= k < r["prefix_n"] + r["n"]:
-                    return float(r[column])
-            raise RuntimeError("rank not found")
-
-        return (at(lo) + at(hi)) / 2.0
+        return median_from_counts(counts, column, "n", n or 0, distinct, n_buckets)
     finally:
         counts.unpersist()
 

@@ -181,15 +181,17 @@ def session_summary(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES)
     The median is found with bucketed prefix counts (see
     ``clickscope.operators.ordering``), never by sorting all sessions in one
     task."""
-    from clickscope.operators.ordering import exact_median
+    from clickscope.operators.ordering import median_from_counts
 
-    sess = sessions(events, gap_minutes).select("n_events", "duration_seconds").persist()
+    per_duration = (sessions(events, gap_minutes)
+                    .groupBy("duration_seconds")
+                    .agg(F.count("*").alias("n"), F.sum("n_events").alias("e"))).persist()
     try:
-        row = sess.agg(F.count("*").alias("n"), F.sum("n_events").alias("e")).first()
-        n, e = row["n"], row["e"]
-        median = exact_median(sess, "duration_seconds") if n else None
+        row = per_duration.agg(F.sum("n"), F.sum("e"), F.count("*")).first()
+        n, e, distinct = (row[0] or 0), (row[1] or 0), row[2]
+        median = median_from_counts(per_duration, "duration_seconds", "n", n, distinct)
     finally:
-        sess.unpersist()
+        per_duration.unpersist()
     return {"n_sessions": n, "avg_events_per_session": (e / n) if n else None,
             "median_session_seconds": median}
 

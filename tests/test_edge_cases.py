@@ -90,3 +90,11 @@ def test_propensity_clips_and_keeps_nulls(spark):
                                "age int, income double, visits int, clicked_ad int")
     scores = [r[0] for r in df.select(features.propensity()).collect()]
     assert scores[0] == 1.0 and scores[2] is None and 0.0 <= scores[1] <= 1.0
+
+
+def test_median_from_counts_distributed(spark, monkeypatch):
+    from clickscope.operators import ordering
+    counts = spark.createDataFrame([(float(v), c) for v, c in [(1, 3), (2, 1), (5, 2), (9, 4)]], "v double, n long")
+    monkeypatch.setattr(ordering, "SMALL_DISTINCT", 0)
+    assert ordering.median_from_counts(counts, "v", "n", 10, 4) == 5.0
+    assert ordering.median_from_counts(counts.filter("v < 9"), "v", "n", 6, 3) == 1.5
