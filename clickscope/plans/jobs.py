@@ -18,7 +18,7 @@ from clickscope.functions.columns import utc_date
 from clickscope.operators import cleaning, clickstream
 from clickscope.plans import clicks
 from clickscope.plans.generated import code_lists
-from clickscope.session import job_folder
+from clickscope.session import source_folder
 from clickscope.sources import sinks, tables
 
 CLEAN_COLUMNS = ["event_id", "user_id", "ts", "page", "event", "price", "received_at"]
@@ -46,7 +46,7 @@ def ingest_click_log(raw: DataFrame, pages, events, purchases, out_dir: str) ->
 
 def click_log_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the raw click log and return the clean table as written."""
-    out = out_dir or job_folder(spark, "click_log")
+    out = out_dir or source_folder(spark, "click_log", base_dir)
     pages, events, purchases = code_lists(spark, base_dir)
     clean_path, _ = ingest_click_log(tables.click_events(spark, base_dir), pages, events, purchases, out)
     return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
@@ -107,7 +107,7 @@ def clickstream_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     Every metric is computed from the written clean table, so the
     deduplication shuffle runs once and the later stages restart from files,
     not from the raw log, if executors are lost."""
-    out = out_dir or job_folder(spark, "clickstream_report")
+    out = out_dir or source_folder(spark, "clickstream_report", base_dir)
     pages, events, purchases = code_lists(spark, base_dir)
     clean_path, _ = ingest_click_log(tables.click_events(spark, base_dir), pages, events, purchases, out)
     valid = spark.read.parquet(clean_path).select("event_id", "user_id", "ts", "page", "event", "price")
@@ -125,7 +125,7 @@ EXPORT_SCHEMA = T.StructType([T.StructField("output", T.StringType()), T.StructF
 def clickstream_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write event counts, exact distinct users per page and hourly volume as
     CSV folders and report the data rows read back from each."""
-    out = out_dir or job_folder(spark, "clickstream_csv")
+    out = out_dir or source_folder(spark, "clickstream_csv", base_dir)
     events = cleaning.normalised_clicks(tables.click_events(spark, base_dir)).persist()
     try:
         paths = write_traffic_tables(events, out, exact=True)
@@ -152,7 +152,7 @@ JSON_SCHEMA = T.StructType([
 
 def clickstream_json_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clickstream totals as JSON Lines and return them as read back."""
-    out = out_dir or f"{job_folder(spark, 'clickstream_json')}/summary"
+    out = out_dir or f"{source_folder(spark, 'clickstream_json', base_dir)}/summary"
     ev = cleaning.normalised_clicks(tables.click_events(spark, base_dir))
     totals = ev.agg(F.count("*").alias("n_events"),
                     F.coalesce(F.sum(clickstream.conditional_amount(cleaning.is_purchase("event"), "price")),

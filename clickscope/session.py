@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,6 +51,13 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def source_folder(spark: SparkSession, job: str, source: str) -> str:
+    """``job_folder`` for one input folder: results of the same job over
+    different inputs never overwrite each other."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return job_folder(spark, f"{job}/{tag}")
+
+
 def job_folder(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """``<output root>/<job>``; with ``fresh`` a new unique subfolder per call."""
     path = f"{output_root(spark)}/clickscope/{job}"
