@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.functions.columns import conditional_amount
+from clickscope.functions.columns import conditional_amount, hour_start
 from clickscope.operators import cleaning, clickstream, sessions
 from clickscope.sources import tables
 
@@ -536,6 +536,31 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
+def _sketch_totals(ev: DataFrame, amount, buy, other):
+    """Totals, the top page and the busiest hour from one pass.
+
+    One grouping-sets aggregate computes the per-page sketches, the
+    per-hour counts and the global totals together; its result has one row
+    per page, one per hour and one total, a size set by the page list and
+    the time span, not by the number of events."""
+    rsd = clickstream.SKETCH_RSD
+    cols = ev.select("page", hour_start("ts").alias("hour"), "user_id", amount.alias("amt"),
+                     buy.alias("buy"), other.alias("other"))
+    rows = (cols.groupingSets([["page"], ["hour"], []], "page", "hour")
+            .agg(F.grouping_id().alias("gid"), F.count("*").alias("n"), F.sum("amt").alias("rev"),
+                 F.approx_count_distinct("user_id", rsd).alias("u"),
+                 F.approx_count_distinct(F.when(F.col("buy"), F.col("user_id")), rsd).alias("b"),
+                 F.approx_count_distinct(F.when(F.col("other"), F.col("user_id")), rsd).alias("v"))
+            .collect())
+    total = next((r for r in rows if r["gid"] == 3), None)
+    totals = (total["n"], total["rev"], total["u"], total["b"], total["v"]) if total else (0, 0.0, 0, 0, 0)
+    pages = [(r["page"], r["u"]) for r in rows if r["gid"] == 1 and r["page"] is not None and r["u"] > 0]
+    hours = [(r["hour"], r["n"]) for r in rows if r["gid"] == 2 and r["hour"] is not None]
+    top = min(pages, key=lambda p: (-p[1], p[0])) if pages else None
+    busiest = min(hours, key=lambda h: (-h[1], h[0])) if hours else None
+    return totals, top, busiest
+
+
 def summarize_events(events: DataFrame, exact: bool = True, gap_minutes: float = 30,
                      purchases=(cleaning.PURCHASE,)) -> dict:
     """The clickstream report as a dict of scalars.
@@ -544,7 +569,8 @@ def summarize_events(events: DataFrame, exact: bool = True, gap_minutes: float =
     persisted while the few aggregate jobs run over it, so the deduplication
     shuffle happens once.  Counts, revenue, users, buyers and visitors come
     from one aggregate: exact counts through a per-user pre-aggregate (the
-    busiest visitor collapses map-side), sketches in a single pass."""
+    busiest visitor collapses map-side); with sketches, one grouping-sets
+    pass also yields the top page and the busiest hour."""
     ev = events.select("event_id", "user_id", "ts", "page", "event", "price").persist()
     buy = cleaning.is_purchase("event", purchases)
     other = cleaning.is_other_event("event", purchases)
@@ -557,15 +583,12 @@ def summarize_events(events: DataFrame, exact: bool = True, gap_minutes: float =
             known = F.col("user_id").isNotNull()
             t = per_user.agg(F.sum("n"), F.sum("r"), F.count("user_id"),
                              F.sum(F.when(known, F.col("b"))), F.sum(F.when(known, F.col("v")))).first()
+            tp = clickstream.top_page(ev, exact).first()
+            bh = clickstream.busiest_hour(ev).first()
         else:
-            t = ev.agg(F.count("*"), F.sum(amount),
-                       F.approx_count_distinct("user_id", clickstream.SKETCH_RSD),
-                       F.approx_count_distinct(F.when(buy, F.col("user_id")), clickstream.SKETCH_RSD),
-                       F.approx_count_distinct(F.when(other, F.col("user_id")), clickstream.SKETCH_RSD)).first()
+            t, tp, bh = _sketch_totals(ev, amount, buy, other)
         n_events, revenue, users, buyers, visitors = (t[0] or 0), (t[1] or 0.0), (t[2] or 0), (t[3] or 0), (t[4] or 0)
         sess = sessions.session_summary(ev.select("event_id", "user_id", "ts"), gap_minutes)
-        tp = clickstream.top_page(ev, exact).first()
-        bh = clickstream.busiest_hour(ev).first()
     finally:
         ev.unpersist()
     return {

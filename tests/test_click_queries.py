@@ -105,3 +105,19 @@ ADDED = [
 def test_added_views_match_sql(spark, folder, query, sql):
     base = sf_dir(folder)
     assert_frame_matches_sql(query(spark, base), sql, base)
+
+
+def test_sketch_summary_within_bounds(spark):
+    from datetime import timezone
+    base = sf_dir("sf0.01")
+    cols, [exact] = duck_rows(clicks.CLICKSTREAM_SUMMARY_SQL, base)
+    exact = dict(zip(cols, exact))
+    got = clicks.clickstream_summary_approx(spark, base).first().asDict()
+    assert abs(got["users"] - exact["users"]) <= 0.15 * exact["users"]
+    assert abs(got["conversion"] - exact["conversion"]) <= 0.35 * exact["conversion"]
+    assert abs(got["top_page_users"] - exact["top_page_users"]) <= 0.15 * exact["top_page_users"]
+    for k in ("n_events", "busiest_hour_events"):
+        assert got[k] == exact[k]
+    for k in ("revenue", "avg_events_per_session", "median_session_seconds"):
+        assert got[k] == pytest.approx(exact[k], rel=1e-9)
+    assert got["busiest_hour"] == exact["busiest_hour"].astimezone(timezone.utc).replace(tzinfo=None)

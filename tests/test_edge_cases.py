@@ -98,3 +98,18 @@ def test_median_from_counts_distributed(spark, monkeypatch):
     monkeypatch.setattr(ordering, "SMALL_DISTINCT", 0)
     assert ordering.median_from_counts(counts, "v", "n", 10, 4) == 5.0
     assert ordering.median_from_counts(counts.filter("v < 9"), "v", "n", 6, 3) == 1.5
+
+
+def test_empty_summary_with_sketches(spark):
+    s = clicks.summarize_events(frame(spark, []), exact=False)
+    assert (s["n_events"], s["users"], s["revenue"], s["top_page"], s["busiest_hour"]) == (0, 0, 0.0, None, None)
+
+
+def test_sketch_summary_matches_exact_on_small_input(spark):
+    rows = [(i, i % 4, T0 + timedelta(minutes=7 * i), ["home", "cart", None][i % 3],
+             ["view", "purchase"][i % 2], 10.0) for i in range(60)]
+    a = clicks.summarize_events(frame(spark, rows), exact=True)
+    b = clicks.summarize_events(frame(spark, rows), exact=False)
+    for k in ("n_events", "users", "revenue", "buyers", "visitors", "top_page", "top_page_users",
+              "busiest_hour", "busiest_hour_events", "median_session_seconds"):
+        assert a[k] == b[k], k
