@@ -440,10 +440,13 @@ SESSION_SUMMARY_DAILY_GAP_SQL = _session_summary_sql(86_400_000_000)
 
 
 def user_session_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per user: sessions, events, session time totals, first/last time, bought."""
-    ev = _events(spark, base_dir, ("user_id", "ts", "event"))
-    prof = sessions.user_session_profile(ev.select("event_id", "user_id", "ts"), 30)
-    bought = (ev.filter(F.col("user_id").isNotNull())
+    """Per user: sessions, events, session time totals, first/last time, bought.
+
+    Neither part needs copies removed first: the sessioniser drops them in its
+    own shuffle, and a repeated purchase does not change ``bought``."""
+    prof = sessions.user_session_profile(_session_input(spark, base_dir), 30)
+    bought = (_rows(spark, base_dir, ("user_id", "event"))
+              .filter(F.col("user_id").isNotNull())
               .groupBy("user_id").agg(F.max(cleaning.is_purchase("event")).alias("bought")))
     return prof.join(bought, "user_id", "left").select(
         "user_id", "n_sessions", "n_events", "total_session_seconds", "max_session_seconds",
