@@ -201,8 +201,8 @@ def session_conversion(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUT
     """Per entry page (the page of a session's first event): sessions, those
     with a purchase, and their share.
 
-    ``events`` holds one row per event with ``event_id``, ``user_id``,
-    ``ts`` and normalised ``page`` and ``event``."""
+    ``events`` holds ``event_id``, ``user_id``, ``ts`` and normalised
+    ``page`` and ``event``; copies are removed by the sessioniser."""
     ann = annotate_sessions(events.select("event_id", "user_id", "ts", "page", "event"), gap_minutes)
     per_session = (ann.groupBy("user_id", "session_seq")
                    .agg(F.min_by("page", F.struct("ts", "event_id")).alias("entry_page"),

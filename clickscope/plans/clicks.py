@@ -464,7 +464,7 @@ FROM ss JOIN b ON ss.user_id = b.user_id GROUP BY ss.user_id"""
 
 def session_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of 30-minute sessions with a purchase, per entry page."""
-    return sessions.session_conversion(_events(spark, base_dir, ("user_id", "ts", "page", "event")))
+    return sessions.session_conversion(_rows(spark, base_dir, ("user_id", "ts", "page", "event")))
 
 
 SESSION_CONVERSION_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """,
@@ -480,7 +480,7 @@ FROM ps GROUP BY entry_page"""
 def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per furthest funnel step (visit, product, cart, checkout,
     purchase) and the sessions reaching at least each step."""
-    return sessions.session_funnel(_events(spark, base_dir, ("user_id", "ts", "page", "event")))
+    return sessions.session_funnel(_rows(spark, base_dir, ("user_id", "ts", "page", "event")))
 
 
 SESSION_FUNNEL_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """,
