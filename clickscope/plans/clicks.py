@@ -17,9 +17,10 @@ from clickscope.operators import cleaning, clickstream, sessions
 from clickscope.sources import tables
 
 # ---------------------------------------------------------------------------
-# Shared SQL fragments: one row per event with page and event normalised.
+# Shared SQL fragments (also used by the job and stream queries): ``ev`` has
+# one row per event with page and event normalised, ``cr`` every stored row.
 
-_NORM_EVENTS_SQL = r"""
+EVENTS_CTE_SQL = r"""
 ev AS (
   SELECT event_id, any_value(user_id) AS user_id, any_value(ts) AS ts,
          any_value(lower(regexp_replace(page, '^[ \t]+|[ \t]+$', '', 'g'))) AS page,
@@ -28,7 +29,7 @@ ev AS (
   FROM click_events GROUP BY event_id
 )"""
 
-_NORM_ROWS_SQL = r"""
+ROWS_CTE_SQL = r"""
 cr AS (
   SELECT event_id, user_id, ts,
          lower(regexp_replace(page, '^[ \t]+|[ \t]+$', '', 'g')) AS page,
@@ -38,7 +39,7 @@ cr AS (
 )"""
 
 
-def _sessions_sql(gap_us: int) -> str:
+def sessions_cte_sql(gap_us: int) -> str:
     return f"""
 g AS (
   SELECT event_id, user_id, ts, epoch_us(ts) AS us,
@@ -57,7 +58,7 @@ ss AS (
 )"""
 
 
-_HOUR_SQL = "to_timestamp((epoch_us(ts) // 3600000000) * 3600)"
+HOUR_SQL = "to_timestamp((epoch_us(ts) // 3600000000) * 3600)"
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def unique_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.unique_buyers(_rows(spark, base_dir, ("user_id", "event")), exact=True)
 
 
-UNIQUE_BUYERS_SQL = "WITH" + _NORM_ROWS_SQL + """
+UNIQUE_BUYERS_SQL = "WITH" + ROWS_CTE_SQL + """
 SELECT count(DISTINCT user_id) FILTER (WHERE event = 'purchase') AS buyers FROM cr"""
 
 
@@ -109,7 +110,7 @@ def unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.unique_visitors(_rows(spark, base_dir, ("user_id", "event")), exact=True)
 
 
-UNIQUE_VISITORS_SQL = "WITH" + _NORM_ROWS_SQL + """
+UNIQUE_VISITORS_SQL = "WITH" + ROWS_CTE_SQL + """
 SELECT count(DISTINCT user_id) FILTER (WHERE event IS NOT NULL AND event <> 'purchase') AS visitors FROM cr"""
 
 
@@ -123,7 +124,7 @@ def conversion_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.buyers_and_visitors(_rows(spark, base_dir, ("user_id", "event")), exact=True)
 
 
-CONVERSION_RATE_SQL = "WITH" + _NORM_ROWS_SQL + """,
+CONVERSION_RATE_SQL = "WITH" + ROWS_CTE_SQL + """,
 c AS (
   SELECT count(DISTINCT user_id) FILTER (WHERE event = 'purchase') AS buyers,
          count(DISTINCT user_id) FILTER (WHERE event IS NOT NULL AND event <> 'purchase') AS visitors
@@ -145,7 +146,7 @@ def event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.event_counts(_events(spark, base_dir, ("event",)))
 
 
-EVENT_COUNTS_SQL = "WITH" + _NORM_EVENTS_SQL + """
+EVENT_COUNTS_SQL = "WITH" + EVENTS_CTE_SQL + """
 SELECT event, count(*) AS n_events,
        CAST(row_number() OVER (ORDER BY count(*) DESC, event ASC NULLS LAST) AS INTEGER) AS rank
 FROM ev GROUP BY event"""
@@ -156,7 +157,7 @@ def page_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.page_unique_users(_rows(spark, base_dir, ("user_id", "page")), exact=True)
 
 
-PAGE_UNIQUE_USERS_SQL = "WITH" + _NORM_ROWS_SQL + """
+PAGE_UNIQUE_USERS_SQL = "WITH" + ROWS_CTE_SQL + """
 SELECT page, count(DISTINCT user_id) AS n_users,
        CAST(row_number() OVER (ORDER BY count(DISTINCT user_id) DESC, page ASC NULLS LAST) AS INTEGER) AS rank
 FROM cr GROUP BY page"""
@@ -172,7 +173,7 @@ def total_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.total_revenue(_events(spark, base_dir, ("event", "price")))
 
 
-TOTAL_REVENUE_SQL = "WITH" + _NORM_EVENTS_SQL + """
+TOTAL_REVENUE_SQL = "WITH" + EVENTS_CTE_SQL + """
 SELECT coalesce(sum(CASE WHEN event = 'purchase' THEN coalesce(price, 0.0) ELSE 0.0 END), 0.0) AS revenue FROM ev"""
 
 
@@ -181,7 +182,7 @@ def purchase_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.purchase_amounts(_events(spark, base_dir, ("event", "price")))
 
 
-PURCHASE_AMOUNTS_SQL = "WITH" + _NORM_EVENTS_SQL + """
+PURCHASE_AMOUNTS_SQL = "WITH" + EVENTS_CTE_SQL + """
 SELECT event_id, CASE WHEN event = 'purchase' THEN coalesce(price, 0.0) ELSE 0.0 END AS amount FROM ev"""
 
 
@@ -190,7 +191,7 @@ def purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.purchase_events(_events(spark, base_dir, ("user_id", "ts", "event", "price")))
 
 
-PURCHASE_EVENTS_SQL = "WITH" + _NORM_EVENTS_SQL + """
+PURCHASE_EVENTS_SQL = "WITH" + EVENTS_CTE_SQL + """
 SELECT event_id, user_id, ts, price FROM ev WHERE event = 'purchase'"""
 
 
@@ -199,7 +200,7 @@ def non_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.non_purchase_events(_events(spark, base_dir, ("user_id", "ts", "event")))
 
 
-NON_PURCHASE_EVENTS_SQL = "WITH" + _NORM_EVENTS_SQL + """
+NON_PURCHASE_EVENTS_SQL = "WITH" + EVENTS_CTE_SQL + """
 SELECT event_id, user_id, ts, event FROM ev WHERE event IS NOT NULL AND event <> 'purchase'"""
 
 
@@ -208,8 +209,8 @@ def hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.hourly_volume(_events(spark, base_dir, ("ts",))).orderBy("hour")
 
 
-HOURLY_VOLUME_SQL = "WITH" + _NORM_EVENTS_SQL + f"""
-SELECT {_HOUR_SQL} AS hour, count(*) AS n_events FROM ev WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1"""
+HOURLY_VOLUME_SQL = "WITH" + EVENTS_CTE_SQL + f"""
+SELECT {HOUR_SQL} AS hour, count(*) AS n_events FROM ev WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 
 def hourly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,8 +218,8 @@ def hourly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.hourly_revenue(_events(spark, base_dir, ("user_id", "ts", "event", "price")))
 
 
-HOURLY_REVENUE_SQL = "WITH" + _NORM_EVENTS_SQL + f"""
-SELECT {_HOUR_SQL} AS hour, count(*) AS n_events,
+HOURLY_REVENUE_SQL = "WITH" + EVENTS_CTE_SQL + f"""
+SELECT {HOUR_SQL} AS hour, count(*) AS n_events,
        count(*) FILTER (WHERE event = 'purchase') AS n_purchases,
        coalesce(sum(CASE WHEN event = 'purchase' THEN coalesce(price, 0.0) ELSE 0.0 END), 0.0) AS revenue,
        count(DISTINCT user_id) FILTER (WHERE event = 'purchase') AS buyers
@@ -230,7 +231,7 @@ def page_counts(spark: SparkSession, base_dir: str, partitions: int | None = Non
     return clickstream.page_counts(_events(spark, base_dir, ("page",)), partitions)
 
 
-PAGE_COUNTS_SQL = "WITH" + _NORM_EVENTS_SQL + """
+PAGE_COUNTS_SQL = "WITH" + EVENTS_CTE_SQL + """
 SELECT page, count(*) AS n_events FROM ev GROUP BY page"""
 
 
@@ -239,7 +240,7 @@ def page_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.page_conversion(_events(spark, base_dir, ("user_id", "page", "event", "price")))
 
 
-PAGE_CONVERSION_SQL = "WITH" + _NORM_EVENTS_SQL + """,
+PAGE_CONVERSION_SQL = "WITH" + EVENTS_CTE_SQL + """,
 p AS (
   SELECT page,
          count(DISTINCT user_id) FILTER (WHERE event IS NOT NULL AND event <> 'purchase') AS visitors,
@@ -258,7 +259,7 @@ def page_index_of_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.page_index(_events(spark, base_dir, ("page",)), pages)
 
 
-PAGE_INDEX_OF_EVENTS_SQL = "WITH" + _NORM_EVENTS_SQL + """
+PAGE_INDEX_OF_EVENTS_SQL = "WITH" + EVENTS_CTE_SQL + """
 SELECT ev.event_id, ev.page, sp.page_idx, sp.section FROM ev LEFT JOIN site_pages sp ON ev.page = sp.page"""
 
 
@@ -267,7 +268,7 @@ def top_page(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.top_page(_rows(spark, base_dir, ("user_id", "page")), exact=True)
 
 
-TOP_PAGE_SQL = "WITH" + _NORM_ROWS_SQL + """
+TOP_PAGE_SQL = "WITH" + ROWS_CTE_SQL + """
 SELECT page, count(DISTINCT user_id) AS n_users FROM cr WHERE page IS NOT NULL GROUP BY page
 HAVING count(DISTINCT user_id) > 0 ORDER BY n_users DESC, page ASC LIMIT 1"""
 
@@ -282,8 +283,8 @@ def busiest_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.busiest_hour(_events(spark, base_dir, ("ts",)))
 
 
-BUSIEST_HOUR_SQL = "WITH" + _NORM_EVENTS_SQL + f"""
-SELECT {_HOUR_SQL} AS hour, count(*) AS n_events FROM ev WHERE ts IS NOT NULL GROUP BY 1
+BUSIEST_HOUR_SQL = "WITH" + EVENTS_CTE_SQL + f"""
+SELECT {HOUR_SQL} AS hour, count(*) AS n_events FROM ev WHERE ts IS NOT NULL GROUP BY 1
 ORDER BY n_events DESC, hour ASC LIMIT 1"""
 
 
@@ -353,7 +354,7 @@ def event_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.event_gaps(_session_input(spark, base_dir))
 
 
-EVENT_GAPS_SQL = "WITH" + _NORM_EVENTS_SQL + """
+EVENT_GAPS_SQL = "WITH" + EVENTS_CTE_SQL + """
 SELECT event_id, user_id, ts, prev_ts,
        (epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0 AS gap_seconds
 FROM (SELECT event_id, user_id, ts, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS prev_ts
@@ -365,7 +366,7 @@ def session_starts(spark: SparkSession, base_dir: str, gap_minutes: float = 30)
     return sessions.session_starts(_session_input(spark, base_dir), gap_minutes)
 
 
-SESSION_STARTS_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """
+SESSION_STARTS_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + """
 SELECT event_id, user_id, ts, CAST(CASE WHEN prev IS NULL OR us - prev > 1800000000 THEN 1 ELSE 0 END AS INTEGER) AS is_start
 FROM g"""
 
@@ -375,7 +376,7 @@ def sessionize(spark: SparkSession, base_dir: str, gap_minutes: float = 30) -> D
     return sessions.sessionize(_session_input(spark, base_dir), gap_minutes)
 
 
-SESSIONIZE_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """
+SESSIONIZE_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + """
 SELECT event_id, user_id, ts, CAST(session_seq AS BIGINT) AS session_seq FROM sq"""
 
 
@@ -384,7 +385,7 @@ def session_lengths(spark: SparkSession, base_dir: str, gap_minutes: float = 30)
     return sessions.session_lengths(_session_input(spark, base_dir), gap_minutes)
 
 
-SESSION_LENGTHS_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """
+SESSION_LENGTHS_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + """
 SELECT user_id, CAST(session_seq AS BIGINT) AS session_seq, n_events FROM ss"""
 
 
@@ -393,7 +394,7 @@ def session_durations(spark: SparkSession, base_dir: str, gap_minutes: float = 3
     return sessions.session_durations(_session_input(spark, base_dir), gap_minutes)
 
 
-SESSION_DURATIONS_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """
+SESSION_DURATIONS_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + """
 SELECT user_id, CAST(session_seq AS BIGINT) AS session_seq, start_ts, end_ts, duration_seconds FROM ss"""
 
 
@@ -402,7 +403,7 @@ def session_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame
     return sessions.session_length_distribution(_session_input(spark, base_dir), 30)
 
 
-SESSION_LENGTH_DISTRIBUTION_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """
+SESSION_LENGTH_DISTRIBUTION_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + """
 SELECT n_events, count(*) AS n_sessions FROM ss GROUP BY n_events"""
 
 
@@ -430,7 +431,7 @@ def session_summary_daily_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _session_summary_sql(gap_us: int) -> str:
-    return "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(gap_us) + """
+    return "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(gap_us) + """
 SELECT count(*) AS n_sessions, sum(n_events)::DOUBLE / count(*) AS avg_events_per_session,
        median(duration_seconds)::DOUBLE AS median_session_seconds FROM ss"""
 
@@ -453,7 +454,7 @@ def user_session_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         "first_ts", "last_ts", F.coalesce(F.col("bought"), F.lit(False)).alias("bought"))
 
 
-USER_SESSION_PROFILE_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """,
+USER_SESSION_PROFILE_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + """,
 b AS (SELECT user_id, bool_or(coalesce(event = 'purchase', false)) AS bought FROM ev
       WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT ss.user_id, count(*) AS n_sessions, sum(n_events)::BIGINT AS n_events,
@@ -467,7 +468,7 @@ def session_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.session_conversion(_rows(spark, base_dir, ("user_id", "ts", "page", "event")))
 
 
-SESSION_CONVERSION_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """,
+SESSION_CONVERSION_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + """,
 ps AS (SELECT user_id, session_seq, arg_min_null(page, (ts, event_id)) AS entry_page,
               max(CASE WHEN event = 'purchase' THEN 1 ELSE 0 END) AS bought
        FROM (SELECT sq.*, ev.page, ev.event FROM sq JOIN ev ON sq.event_id = ev.event_id)
@@ -483,7 +484,7 @@ def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.session_funnel(_rows(spark, base_dir, ("user_id", "ts", "page", "event")))
 
 
-SESSION_FUNNEL_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + """,
+SESSION_FUNNEL_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + """,
 st AS (SELECT sq.user_id, sq.session_seq,
               max(CASE WHEN ev.event = 'purchase' THEN 5 WHEN ev.page = 'checkout' THEN 4
                        WHEN ev.event = 'add_to_cart' OR ev.page = 'cart' THEN 3
@@ -511,7 +512,7 @@ def client_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     return clickstream.client_traffic(_events(spark, base_dir, ("user_id", "event", "user_agent")))
 
 
-CLIENT_TRAFFIC_SQL = "WITH" + _NORM_EVENTS_SQL.replace(
+CLIENT_TRAFFIC_SQL = "WITH" + EVENTS_CTE_SQL.replace(
     "any_value(price) AS price", "any_value(price) AS price, any_value(user_agent) AS user_agent") + r""",
 c AS (SELECT *, CASE WHEN user_agent IS NULL THEN NULL
                      WHEN contains(lower(user_agent), 'bot') THEN 'bot'
@@ -622,7 +623,7 @@ def clickstream_summary_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary_frame(spark, summarize_events(_events(spark, base_dir), exact=False))
 
 
-CLICKSTREAM_SUMMARY_SQL = "WITH" + _NORM_EVENTS_SQL + "," + _sessions_sql(1_800_000_000) + f""",
+CLICKSTREAM_SUMMARY_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + f""",
 t AS (SELECT count(*) AS n_events, count(DISTINCT user_id) AS users,
              coalesce(sum(CASE WHEN event = 'purchase' THEN coalesce(price, 0.0) ELSE 0.0 END), 0.0) AS revenue,
              count(DISTINCT user_id) FILTER (WHERE event = 'purchase') AS buyers,
@@ -631,7 +632,7 @@ t AS (SELECT count(*) AS n_events, count(DISTINCT user_id) AS users,
 s AS (SELECT sum(n_events)::DOUBLE / count(*) AS avg_e, median(duration_seconds)::DOUBLE AS med FROM ss),
 tp AS (SELECT page, count(DISTINCT user_id) AS n FROM ev WHERE page IS NOT NULL GROUP BY page
        HAVING count(DISTINCT user_id) > 0 ORDER BY n DESC, page LIMIT 1),
-bh AS (SELECT {_HOUR_SQL} AS hour, count(*) AS n FROM ev WHERE ts IS NOT NULL GROUP BY 1
+bh AS (SELECT {HOUR_SQL} AS hour, count(*) AS n FROM ev WHERE ts IS NOT NULL GROUP BY 1
        ORDER BY n DESC, hour LIMIT 1)
 SELECT t.n_events, t.users, t.revenue,
        CASE WHEN t.visitors = 0 THEN NULL ELSE t.buyers::DOUBLE / t.visitors END AS conversion,

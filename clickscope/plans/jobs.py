@@ -135,7 +135,7 @@ def clickstream_csv_export(spark: SparkSession, base_dir: str, out_dir: str | No
     return spark.createDataFrame(counts, EXPORT_SCHEMA)
 
 
-CLICKSTREAM_CSV_EXPORT_SQL = "WITH" + clicks._NORM_EVENTS_SQL + """
+CLICKSTREAM_CSV_EXPORT_SQL = "WITH" + clicks.EVENTS_CTE_SQL + """
 SELECT 'event_counts' AS output, count(DISTINCT coalesce(event, '<null>')) AS n_rows FROM ev
 UNION ALL SELECT 'page_unique_users', count(DISTINCT coalesce(page, '<null>')) FROM ev
 UNION ALL SELECT 'hourly_events', count(DISTINCT epoch_us(ts) // 3600000000) FROM ev WHERE ts IS NOT NULL"""
@@ -166,7 +166,7 @@ def clickstream_json_export(spark: SparkSession, base_dir: str, out_dir: str | N
     return sinks.read_json(spark, out, JSON_SCHEMA)
 
 
-CLICKSTREAM_JSON_EXPORT_SQL = "WITH" + clicks._NORM_EVENTS_SQL + """
+CLICKSTREAM_JSON_EXPORT_SQL = "WITH" + clicks.EVENTS_CTE_SQL + """
 SELECT count(*) AS n_events, count(DISTINCT user_id) AS users,
        coalesce(sum(CASE WHEN event = 'purchase' THEN coalesce(price, 0.0) ELSE 0.0 END), 0.0) AS revenue,
        count(DISTINCT user_id) FILTER (WHERE event = 'purchase') AS buyers,

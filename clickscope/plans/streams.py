@@ -74,7 +74,7 @@ def stream_event_counts(spark: SparkSession, base_dir: str, out_dir: str | None
     return sc.read_latest(spark, log, ["event"], ["n_events"], "event string, n_events bigint")
 
 
-STREAM_EVENT_COUNTS_SQL = "WITH" + clicks._NORM_EVENTS_SQL + "\nSELECT event, count(*) AS n_events FROM ev GROUP BY event"
+STREAM_EVENT_COUNTS_SQL = "WITH" + clicks.EVENTS_CTE_SQL + "\nSELECT event, count(*) AS n_events FROM ev GROUP BY event"
 
 
 def stream_hourly_volume(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,8 +85,8 @@ def stream_hourly_volume(spark: SparkSession, base_dir: str, out_dir: str | None
              .select("window_start", "window_end", "n_events")
 
 
-STREAM_HOURLY_VOLUME_SQL = "WITH" + clicks._NORM_EVENTS_SQL + f"""
-SELECT {clicks._HOUR_SQL} AS window_start, {clicks._HOUR_SQL} + INTERVAL 1 HOUR AS window_end, count(*) AS n_events
+STREAM_HOURLY_VOLUME_SQL = "WITH" + clicks.EVENTS_CTE_SQL + f"""
+SELECT {clicks.HOUR_SQL} AS window_start, {clicks.HOUR_SQL} + INTERVAL 1 HOUR AS window_end, count(*) AS n_events
 FROM ev WHERE ts IS NOT NULL GROUP BY 1, 2"""
 
 
@@ -99,8 +99,8 @@ def stream_hourly_revenue(spark: SparkSession, base_dir: str, out_dir: str | Non
                           "hour timestamp, n_purchases bigint, revenue double")
 
 
-STREAM_HOURLY_REVENUE_SQL = "WITH" + clicks._NORM_EVENTS_SQL + f"""
-SELECT {clicks._HOUR_SQL} AS hour, count(*) AS n_purchases, sum(coalesce(price, 0.0)) AS revenue
+STREAM_HOURLY_REVENUE_SQL = "WITH" + clicks.EVENTS_CTE_SQL + f"""
+SELECT {clicks.HOUR_SQL} AS hour, count(*) AS n_purchases, sum(coalesce(price, 0.0)) AS revenue
 FROM ev WHERE ts IS NOT NULL AND event = 'purchase' GROUP BY 1"""
 
 
@@ -120,7 +120,7 @@ def stream_sessions(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return sc.sessions_from_granules(granules)
 
 
-STREAM_SESSIONS_SQL = "WITH" + clicks._NORM_EVENTS_SQL + "," + clicks._sessions_sql(1_800_000_000) + """
+STREAM_SESSIONS_SQL = "WITH" + clicks.EVENTS_CTE_SQL + "," + clicks.sessions_cte_sql(1_800_000_000) + """
 SELECT user_id, start_ts, end_ts, n_events FROM ss"""
 
 
