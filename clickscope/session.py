@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -59,10 +58,9 @@ def source_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """``<output root>/<job>``; with ``fresh`` a new unique subfolder per call."""
+    """``<output root>/<job>``; with ``fresh`` a new unique subfolder per call.
+    Spark creates the folder when it writes there."""
     path = f"{output_root(spark)}/clickscope/{job}"
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
