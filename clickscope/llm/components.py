@@ -1,7 +1,9 @@
-"""Connected components of a graph that is spread over the cluster."""
+"""Groups of similar items: links found in buckets, and what they connect."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,36 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == before:
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = now
+
+
+def link_in_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Connect items that share buckets and are similar.
+
+    ``members`` has the columns ``id`` and ``bucket``. ``similar`` is given
+    pairs ``a`` and ``b`` and returns them with a column ``close``. In every
+    turn each bucket compares one item of each group in it, another one than
+    before, with an item of its first group; it ends when no bucket links any
+    more. So a bucket of n items costs about n comparisons a turn, however many
+    of them are alike. Returns the components (see ``connected_components``),
+    or nothing if there is no link.
+    """
+    tested, classes, turn = None, None, 0
+    while True:
+        if classes is None:
+            spread = members.withColumn("group", F.col("id"))
+        else:
+            spread = members.join(classes, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("root", "id"))
+        draw = F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), F.col("id").alias("id"))
+        chosen = spread.groupBy("bucket", "group").agg(F.min(draw)["id"].alias("id"))
+        hubs = (chosen.groupBy("bucket").agg(F.min(F.struct("group", "id")).alias("hub"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1").drop("n"))
+        pairs = (chosen.join(hubs, "bucket").where("group != hub.group")
+                 .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
+        if tested is not None:
+            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
+        found = materialize(similar(pairs), "links")
+        if found.where("close").isEmpty():
+            return classes
+        tested = found if tested is None else tested.union(found)
+        classes = connected_components(tested.where("close"))
+        turn += 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -127,3 +128,31 @@ def shingle_counts(texts: list[str], size: int = SHINGLE_WORDS) -> tuple[np.ndar
     new[begin[:-1][begin[:-1] < len(hashes)]] = True
     first = np.flatnonzero(new)
     return hashes[first], np.diff(first, append=len(hashes)), np.searchsorted(first, begin)
+
+
+class Numbered:
+    """Numbers for distinct strings, in order of appearance, so that a task
+    works on each string once. It is cleared at ``limit`` strings."""
+
+    def __init__(self, limit: int = 500_000):
+        self.limit = limit
+        self.places: dict[str, int] = {}
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def clear_if_full(self) -> bool:
+        if len(self.places) > self.limit:
+            self.places.clear()
+            return True
+        return False
+
+    def numbers(self, strings: list[str]) -> np.ndarray:
+        found = list(map(self.places.get, strings))
+        if None in found:
+            found = [self.places.setdefault(s, len(self.places)) for s in strings]
+        return np.array(found, np.int64)
+
+    def since(self, start: int) -> list[str]:
+        """The strings from a number on."""
+        return list(islice(self.places, start, None))
