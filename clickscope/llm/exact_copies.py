@@ -1,7 +1,8 @@
 """Documents with the same text, found by sorting the texts.
 
 The texts are dealt to range partitions by sampled splitters and sorted there,
-on disk if need be. Equal texts then lie side by side, and each is compared in
+on disk if need be. A splitter is the beginning of a text and a hash of it, so
+the sample stays small however long texts are. Equal texts then lie side by side, and each is compared in
 full with its neighbour. A text so frequent that it would fill a partition is
 first split into several runs, whose winners are merged afterwards.
 """
@@ -16,6 +17,7 @@ from clickscope.llm.text_blocks import materialize, read_documents
 # Deleted before texts are compared: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 RUNS_PER_PARTITION = 4
+SPLITTER_CHARS = 32
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -39,8 +41,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 .select("hash", F.ceil(F.col("count") / run_rows).alias("runs")))
     dealt = (rows.join(F.broadcast(frequent), "hash", "left")
              .withColumn("run", F.when(F.col("runs") > 1, F.pmod(F.xxhash64("id"), F.col("runs"))).otherwise(F.lit(0)))
-             .repartitionByRange("body", "run"))
-    equal = (Window.partitionBy("body", "run").orderBy(F.desc("chars"), F.asc_nulls_last("id"))
+             .withColumn("head", F.substring("body", 1, SPLITTER_CHARS))
+             .repartitionByRange("head", "hash", "run"))
+    equal = (Window.partitionBy("head", "hash", "body", "run").orderBy(F.desc("chars"), F.asc_nulls_last("id"))
              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     found = materialize(dealt.select(
         "id", "run", (F.col("runs") > 1).alias("split"),
