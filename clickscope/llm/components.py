@@ -20,19 +20,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     changes; each step is a group-by and a join of single links, so a node with
     very many neighbours is no special case.
     """
-    pairs = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
+    pairs = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     while True:
         both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         pairs = materialize(small.union(lowest.select("u", F.col("m").alias("v"))).distinct(), "components")
-        now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done if every node has one root, which has none itself.
+        ends = pairs.select(F.col("u").alias("node"), F.lit(1).alias("up")).union(pairs.select("v", F.lit(0)))
+        open_nodes = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+        if open_nodes.where("ups > 1 OR ups = 1 AND least = 0").isEmpty():
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = now
 
 
 def link_in_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
@@ -41,10 +41,10 @@ def link_in_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame
     ``members`` has the columns ``id`` and ``bucket``. ``similar`` is given
     pairs ``a`` and ``b`` and returns them with a column ``close``. In every
     turn each bucket compares one item of each group in it, another one than
-    before, with an item of its first group; it ends when no bucket links any
-    more. So a bucket of n items costs about n comparisons a turn, however many
-    of them are alike. Returns the components (see ``connected_components``),
-    or nothing if there is no link.
+    before, with two items of other groups; it ends when no bucket links any
+    more. So a bucket of n items costs about 2 n comparisons a turn, however
+    many of them are alike. Returns the components (see
+    ``connected_components``), or nothing if there is no link.
     """
     tested, classes, turn = None, None, 0
     while True:
@@ -54,15 +54,18 @@ def link_in_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame
             spread = members.join(classes, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("root", "id"))
         draw = F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), F.col("id").alias("id"))
         chosen = spread.groupBy("bucket", "group").agg(F.min(draw)["id"].alias("id"))
-        hubs = (chosen.groupBy("bucket").agg(F.min(F.struct("group", "id")).alias("hub"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").drop("n"))
-        pairs = (chosen.join(hubs, "bucket").where("group != hub.group")
+        hubs = (chosen.groupBy("bucket")
+                .agg(F.min(F.struct("group", "id")).alias("low"), F.max(F.struct("group", "id")).alias("high"))
+                .where("low.group < high.group"))
+        pairs = (chosen.join(hubs, "bucket").select("id", "group", F.explode(F.array("low", "high")).alias("hub"))
+                 .where("group != hub.group")
                  .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
         found = materialize(similar(pairs), "links")
-        if found.where("close").isEmpty():
+        links = found.where("close").select("a", "b")
+        if links.isEmpty():
             return classes
         tested = found if tested is None else tested.union(found)
-        classes = connected_components(tested.where("close"))
+        classes = connected_components(links if classes is None else links.union(classes))
         turn += 1
