@@ -18,27 +18,11 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.columns import normalise_name, seconds_between
 
-# The page and event lists of the shop, in code order; used when no code
-# list table is supplied.
-DEFAULT_PAGES = ["home", "search", "product", "cart", "checkout", "help", "blog"]
-DEFAULT_EVENTS = ["view", "click", "add_to_cart", "purchase", "bounce"]
 PURCHASE = "purchase"
 
-# Failure reasons, in the order the checks are applied.
-INVALID_REASONS = ["null_ts", "null_page", "unknown_page", "null_event", "unknown_event"]
-
-# Code lists larger than this are not inlined as literals.
-MAX_INLINE_CODES = 10_000
-
 
 def code_values(codes: DataFrame, column: str, order_by: str | None = None) -> list[str]:
-    """The values of a small code list, fetched once to the driver.
-
-    The list size is checked first; a list too large to inline is an error
-    rather than a silent driver-memory risk."""
-    n = codes.count()
-    if n > MAX_INLINE_CODES:
-        raise ValueError(f"code list has {n} rows; more than {MAX_INLINE_CODES} cannot be inlined")
+    """The values of a code list, fetched once to the driver."""
     rows = codes.select(column, *( [order_by] if order_by else [])).collect()
     if order_by:
         rows = sorted(rows, key=lambda r: r[1])

@@ -237,5 +237,5 @@ def page_index(events: DataFrame, pages: DataFrame) -> DataFrame:
     ``cleaning.code_values``), so it is broadcast and the events are not
     shuffled."""
     return (events.select("event_id", "page")
-            .join(F.broadcast(pages.select("page", "page_idx", "section")), on="page", how="left")
+            .join(pages.select("page", "page_idx", "section"), on="page", how="left")
             .select("event_id", "page", "page_idx", "section"))

@@ -2,10 +2,8 @@
 
 The confusion table of a binary (or few-class) classifier has a handful of
 rows, so it is aggregated by Spark and finished on the driver.  The ROC AUC
-needs, for each score, the number of negatives scored below it: with few
-distinct scores (checked) the per-score counts are summed on the driver,
-otherwise the prefix comes from ``ordering.ordered_prefix``, so no task
-sorts all scores.
+needs, for each score, the number of negatives scored below it, which comes
+from ``ordering.ordered_prefix``, so no task sorts all scores.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.operators.ordering import SMALL_DISTINCT, buckets_for, ordered_prefix
+from clickscope.operators.ordering import buckets_for, ordered_prefix
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("class_label", T.StringType()),
@@ -36,26 +34,12 @@ def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predict
 AUC_SCHEMA = "n_pos bigint, n_neg bigint, roc_auc double"
 
 
-def _auc_from_counts(per_score: list[tuple]) -> tuple[int, int, float | None]:
-    """AUC from (score, positives, negatives) sorted by score.  Every term is
-    an integer or a half, so the sum is exact whatever the order."""
-    below, area, n_pos, n_neg = 0, 0.0, 0, 0
-    for _, pos, neg in per_score:
-        area += pos * (below + neg / 2.0)
-        below += neg
-        n_pos += pos
-        n_neg += neg
-    auc = area / (float(n_pos) * float(n_neg)) if n_pos and n_neg else None
-    return n_pos, n_neg, auc
-
-
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve for 0/1 labels; tied scores count one half.
 
     One row: n_pos, n_neg, roc_auc (null with only one class).  Scores are
-    first counted per distinct value.  Up to ``SMALL_DISTINCT`` distinct
-    scores (checked) are finished on the driver; beyond that the negatives
-    below each score come from bucketed prefix sums."""
+    first counted per distinct value, and the negatives below each score come
+    from prefix sums over ranges of scores."""
     pos = (F.col(label) == 1).cast("long")
     per_score = (scored.select(F.col(score).cast("double").alias("s"), pos.alias("p"))
                  .filter(F.col("s").isNotNull())
@@ -64,9 +48,6 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
     per_score = per_score.persist()
     try:
         n_scores = per_score.count()
-        if n_scores <= SMALL_DISTINCT:
-            rows = sorted((r["s"], r["pos"], r["neg"]) for r in per_score.collect())
-            return spark.createDataFrame([_auc_from_counts(rows)], AUC_SCHEMA)
         pre = ordered_prefix(per_score, ["s"], {"neg": F.col("neg")}, n_buckets=buckets_for(n_scores))
         tot = pre.agg(F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("n_pos"),
                       F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("n_neg"),

@@ -30,19 +30,12 @@ from pyspark.sql import functions as F
 from clickscope.functions.columns import keyed_hash53
 
 DEFAULT_BUCKETS = 512
-MAX_BUCKETS = 65_536
 ROWS_PER_RANGE = 2_000_000
-SMALL_DISTINCT = 100_000
 
 
 def buckets_for(n_rows: int) -> int:
-    """Ranges for ``n_rows`` rows: about ``ROWS_PER_RANGE`` rows per range,
-    between ``DEFAULT_BUCKETS`` and ``MAX_BUCKETS``."""
-    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, math.ceil(n_rows / ROWS_PER_RANGE))))
-
-
-# Strata of a split become one literal branch each, so their number is capped.
-MAX_STRATA = 1_000
+    """Ranges for ``n_rows`` rows: one for every ``ROWS_PER_RANGE`` rows."""
+    return max(1, math.ceil(n_rows / ROWS_PER_RANGE))
 
 
 def _cut_points(df: DataFrame, key: str, n_buckets: int, rel_err: float) -> list[float]:
@@ -68,8 +61,11 @@ def ordered_prefix(df: DataFrame, order_cols: Sequence[str], sums: Mapping[str,
                      *[c.alias(f"_val_{name}") for name, c in sums.items()])
     rel_err = rel_err if rel_err is not None else min(1e-3, 0.25 / n_buckets)
     splits = _cut_points(work, "_lead", n_buckets, rel_err)
-    bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_range",
-                          handleInvalid="keep").transform(work)
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_range",
+                              handleInvalid="keep").transform(work)
+    else:
+        bucketed = work.withColumn("_range", F.lit(0.0))
     names = list(sums)
     totals = bucketed.groupBy(*by, "_range").agg(*[F.sum(f"_val_{n}").alias(f"_tot_{n}") for n in names])
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,28 +83,13 @@ def ordered_prefix(df: DataFrame, order_cols: Sequence[str], sums: Mapping[str,
     return out
 
 
-def _median_of_counts(value_counts, lo: int, hi: int) -> float:
-    """Mean of the values at ranks ``lo`` and ``hi`` of sorted (value, count) pairs."""
-    seen, found = 0, {}
-    for v, c in value_counts:
-        for k in (lo, hi):
-            if seen <= k < seen + c:
-                found[k] = float(v)
-        seen += c
-    return (found[lo] + found[hi]) / 2.0
-
-
-def median_from_counts(counts: DataFrame, column: str, count_col: str, n: int, distinct: int,
-                       n_buckets: int = DEFAULT_BUCKETS) -> float | None:
+def median_from_counts(counts: DataFrame, column: str, count_col: str, n: int, distinct: int) -> float | None:
     """Exact median from a table of distinct values and their counts, whose
     total ``n`` and row count ``distinct`` are known."""
     if not n:
         return None
     lo, hi = (n - 1) // 2, n // 2
-    if distinct <= SMALL_DISTINCT:
-        # few distinct values (checked): their counts fit on the driver
-        return _median_of_counts(sorted((r[0], r[1]) for r in counts.select(column, count_col).collect()), lo, hi)
-    pre = ordered_prefix(counts, [column], {"n": F.col(count_col)}, n_buckets=max(n_buckets, buckets_for(distinct)))
+    pre = ordered_prefix(counts, [column], {"n": F.col(count_col)}, n_buckets=buckets_for(distinct))
     cond = ((F.col("prefix_n") <= lo) & (F.lit(lo) < F.col("prefix_n") + F.col(count_col))) | \
            ((F.col("prefix_n") <= hi) & (F.lit(hi) < F.col("prefix_n") + F.col(count_col)))
     rows = pre.filter(cond).select(column, "prefix_n", count_col).collect()
@@ -122,7 +103,7 @@ def median_from_counts(counts: DataFrame, column: str, count_col: str, n: int, d
     return (at(lo) + at(hi)) / 2.0
 
 
-def exact_median(values: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKETS) -> float | None:
+def exact_median(values: DataFrame, column: str) -> float | None:
     """Exact median of a numeric column, the mean of the two middle values
     for an even count; None when there is no non-null value.
 
@@ -132,7 +113,7 @@ def exact_median(values: DataFrame, column: str, n_buckets: int = DEFAULT_BUCKET
               .groupBy(column).agg(F.count("*").alias("n"))).persist()
     try:
         n, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-        return median_from_counts(counts, column, "n", n or 0, distinct, n_buckets)
+        return median_from_counts(counts, column, "n", n or 0, distinct)
     finally:
         counts.unpersist()
 
@@ -157,8 +138,7 @@ def split_quotas(sizes: Mapping[object, int], test_size: float, stratified: bool
 
 
 def exact_split(df: DataFrame, id_col: str, test_size: float, seed: int,
-                strata: str | None = None, stream: str = "split",
-                n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                strata: str | None = None, stream: str = "split") -> DataFrame:
     """Seeded random split with exactly the requested test size.
 
     Each row gets a hash of (seed, id); the rows with the smallest hashes
@@ -166,28 +146,30 @@ def exact_split(df: DataFrame, id_col: str, test_size: float, seed: int,
     function of the ids alone, so it is the same under any partitioning or
     row order, and every row has the same chance.  Adds a ``split`` column
     with ``train`` or ``test``; ``id_col`` must be unique and non-null, and
-    so must ``strata`` when given."""
-    by = [strata] if strata else []
-    keyed = df.withColumn("_u", keyed_hash53(seed, stream, id_col))
-    if strata:
-        sizes_rows = keyed.groupBy(strata).count().collect()
-        if len(sizes_rows) > MAX_STRATA:
-            raise ValueError(f"{len(sizes_rows)} strata; at most {MAX_STRATA} are supported")
-        sizes = {r[0]: r[1] for r in sizes_rows}
-        if None in sizes:
-            raise ValueError(f"stratum column {strata} holds nulls")
-    else:
-        sizes = {None: keyed.count()}
-    quotas = split_quotas(sizes, test_size, stratified=bool(strata))
-    n_buckets = max(n_buckets, buckets_for(sum(sizes.values())))
-    pre = ordered_prefix(keyed, ["_u", id_col], {"rank": F.lit(1)}, by=by, n_buckets=n_buckets)
-    if strata:
-        quota = None
-        for k, q in quotas.items():
-            cond = F.col(strata) == F.lit(k)
-            quota = F.when(cond, F.lit(q)) if quota is None else quota.when(cond, F.lit(q))
-        quota = quota.otherwise(F.lit(0)) if quota is not None else F.lit(0)
-    else:
-        quota = F.lit(quotas[None])
-    return pre.withColumn("split", F.when(F.col("prefix_rank") < quota, F.lit("test")).otherwise(F.lit("train"))) \
-              .drop("_u", "prefix_rank")
+    so must ``strata`` when given.
+
+    The hashes are uniform, so rows are counted in equal ranges of them, only
+    the range that holds a stratum's last test row is ranked, and every row is
+    then compared with that one: the rows themselves are neither shuffled nor
+    sorted."""
+    spark = df.sparkSession
+    keyed = df.withColumn("_u", keyed_hash53(seed, stream, id_col)).withColumn("_stratum", F.col(strata) if strata else F.lit(0))
+    sizes = {r[0]: r[1] for r in keyed.groupBy("_stratum").count().collect()}
+    if None in sizes:
+        raise ValueError(f"stratum column {strata} holds nulls")
+    bits = max(10, buckets_for(sum(sizes.values())).bit_length())
+    quotas = spark.createDataFrame(list(split_quotas(sizes, test_size, stratified=bool(strata)).items()),
+                                   f"_stratum {dict(keyed.dtypes)['_stratum']}, _quota long")
+    keys = keyed.select("_stratum", "_u", F.col(id_col).alias("_id"),
+                        F.shiftrightunsigned("_u", 53 - bits).alias("_range"))
+    upto = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_range"))
+    # One row per stratum.
+    ranges = (keys.groupBy("_stratum", "_range").count().withColumn("_upto", upto).join(F.broadcast(quotas), "_stratum")
+              .withColumn("_left", F.col("_quota") - F.col("_upto") + F.col("count"))
+              .where("_left > 0 AND _quota <= _upto").select("_stratum", "_range", "_left"))
+    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_u", "_id"))
+    last = (keys.join(F.broadcast(ranges), ["_stratum", "_range"]).withColumn("_rank", rank).where("_rank = _left")
+            .select("_stratum", F.struct("_u", "_id").alias("_last")))
+    in_test = F.struct(F.col("_u"), F.col(id_col).alias("_id")) <= F.col("_last")
+    return (keyed.join(F.broadcast(last), "_stratum", "left")
+            .select(*df.columns, F.when(in_test, F.lit("test")).otherwise(F.lit("train")).alias("split")))

@@ -30,9 +30,6 @@ DEFAULT_BUCKET_MINUTES = None  # sized per user, see bucket_widths
 ROWS_PER_BUCKET = 1_000_000
 WIDEST_BUCKET_US = 24 * 3600 * MICROS_PER_SECOND
 NARROWEST_BUCKET_US = MICROS_PER_SECOND
-# Hot users are broadcast to every task; beyond this many, all users get the
-# narrowest bucket instead (still exact, just more stitching rows).
-MAX_HOT_USERS = 100_000
 
 
 def _micros(minutes: float) -> int:
@@ -47,19 +44,12 @@ def with_bucket_widths(events: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET
     day-wide buckets, so their stitching rows stay few.  A hotter user gets
     buckets narrow enough that even all of its rows falling in one day would
     leave about ``rows_per_bucket`` rows per bucket (one second at the
-    narrowest).  The hot list has at most ``rows / rows_per_bucket`` entries;
-    it is fetched, checked against ``MAX_HOT_USERS`` and broadcast, so the
-    big side is never shuffled by user."""
-    hot = (events.groupBy("user_id").agg(F.count("*").alias("n"))
-           .filter(F.col("n") > rows_per_bucket).limit(MAX_HOT_USERS + 1).collect())
-    if len(hot) > MAX_HOT_USERS:
-        return events.withColumn("_width", F.lit(NARROWEST_BUCKET_US))
-    if not hot:
-        return events.withColumn("_width", F.lit(WIDEST_BUCKET_US))
-    widths = events.sparkSession.createDataFrame(
-        [(r["user_id"], max(NARROWEST_BUCKET_US, WIDEST_BUCKET_US * rows_per_bucket // r["n"])) for r in hot],
-        "user_id long, _hot_width long")
-    return (events.join(F.broadcast(widths), "user_id", "left")
+    narrowest).  The hot list has at most ``rows / rows_per_bucket`` entries
+    and is broadcast, so the big side is never shuffled by user."""
+    width = F.greatest(F.lit(NARROWEST_BUCKET_US), F.floor(F.lit(WIDEST_BUCKET_US) * rows_per_bucket / F.col("n")))
+    hot = (events.groupBy("user_id").agg(F.count("*").alias("n")).filter(F.col("n") > rows_per_bucket)
+           .select("user_id", width.cast("long").alias("_hot_width")))
+    return (events.join(F.broadcast(hot), "user_id", "left")
             .withColumn("_width", F.coalesce(F.col("_hot_width"), F.lit(WIDEST_BUCKET_US)))
             .drop("_hot_width"))
 

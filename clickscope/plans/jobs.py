@@ -99,14 +99,15 @@ def write_traffic_tables(events: DataFrame, out_dir: str, exact: bool) -> dict[s
 
 
 def clickstream_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                       exact: bool = False) -> DataFrame:
+                       exact: bool = True) -> DataFrame:
     """The clickstream job: validate the raw log, write the clean events and
     the quarantine, write the three traffic tables and return the one-row
     summary.
 
     Every metric is computed from the written clean table, so the
     deduplication shuffle runs once and the later stages restart from files,
-    not from the raw log, if executors are lost."""
+    not from the raw log, if executors are lost.  ``exact=False`` estimates
+    distinct users with sketches."""
     out = out_dir or source_folder(spark, "clickstream_report", base_dir)
     pages, events, purchases = code_lists(spark, base_dir)
     clean_path, _ = ingest_click_log(tables.click_events(spark, base_dir), pages, events, purchases, out)

@@ -5,7 +5,8 @@ of ``base_dir`` through its Structured Streaming job until all present rows
 are processed, then returns the job's result table as read back.  State,
 checkpoints and outputs live under the shared output folder, in a subfolder
 named after the source, so running the query again resumes from its
-checkpoint (and adds nothing), while another source starts afresh.
+checkpoint (and adds nothing), while another source starts afresh.  So does a
+source of which a file that was read before has been replaced or removed.
 """
 
 from __future__ import annotations
@@ -17,29 +18,53 @@ from pyspark.sql import DataFrame, SparkSession
 from clickscope.plans import clicks, reviews
 from clickscope.plans.generated import code_lists
 from clickscope.plans.jobs import CLEAN_COLUMNS
+from clickscope.operators.text import SentimentModel
 from clickscope.session import job_folder
+from clickscope.sources.tables import table_path
 from clickscope.streaming import clicks as sc
 from clickscope.streaming import inbox as si
 
-CLICK_FILE = "click_events.parquet"
-INBOX_FILE = "review_inbox.parquet"
 # Bumped whenever a stream's state or output layout changes, so a new
 # layout never resumes from an old checkpoint.
-STATE_VERSION = 1
+STATE_VERSION = 2
+
+
+def source_files(spark: SparkSession, path: str) -> set[tuple]:
+    """Path, size and modification time of a table's files."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = set(), system.listFiles(root, True)
+    while files.hasNext():
+        file = files.next()
+        found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return found
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint and output folder of one stream job for one source."""
+    """Checkpoint and output folder of one stream job for one source table.
+
+    The files that each run finds are recorded.  If one of them is no longer
+    there as it was, the results so far are stale, and the next folder is used."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return job_folder(spark, f"streams/v{STATE_VERSION}/{job}/{tag}")
+    root = job_folder(spark, f"streams/v{STATE_VERSION}/{job}/{tag}")
+    now, turn = source_files(spark, source), 0
+    while sc.path_exists(spark, f"{root}/run-{turn}/_sources/_SUCCESS"):
+        if {tuple(r) for r in spark.read.parquet(f"{root}/run-{turn}/_sources").collect()} <= now:
+            break
+        turn += 1
+    out = f"{root}/run-{turn}"
+    (spark.createDataFrame(sorted(now), "path string, size long, modified long").coalesce(1)
+     .write.mode("overwrite").parquet(f"{out}/_sources"))
+    return out
 
 
 def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sc.read_click_stream(spark, base_dir, CLICK_FILE)
+    return sc.read_click_stream(spark, table_path(base_dir, "click_events"))
 
 
 def _ingest(spark: SparkSession, base_dir: str, out_dir: str | None) -> str:
-    out = out_dir or stream_folder(spark, "click_ingest", base_dir)
+    out = out_dir or stream_folder(spark, "click_ingest", table_path(base_dir, "click_events"))
     pages, events, purchases = code_lists(spark, base_dir)
     sc.run_click_ingest(_clicks(spark, base_dir), pages, events, purchases, out)
     return out
@@ -63,7 +88,7 @@ def stream_click_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def _update_log(spark: SparkSession, job: str, base_dir: str, updates: DataFrame, out_dir: str | None) -> str:
-    out = out_dir or stream_folder(spark, job, base_dir)
+    out = out_dir or stream_folder(spark, job, table_path(base_dir, "click_events"))
     sc.run_update_log(updates, f"{out}/updates", f"{out}/_checkpoint")
     return f"{out}/updates"
 
@@ -128,7 +153,7 @@ def stream_hourly_volume_watermarked(spark: SparkSession, base_dir: str, out_dir
                                      lateness: str = "1 hour") -> DataFrame:
     """Hourly counts by event time with a watermark: an hour is emitted once
     the watermark passes it, and rows later than that are dropped."""
-    out = out_dir or stream_folder(spark, "hourly_volume_watermarked", base_dir)
+    out = out_dir or stream_folder(spark, "hourly_volume_watermarked", table_path(base_dir, "click_events"))
     counts = sc.watermarked_hourly_volume(_clicks(spark, base_dir), lateness)
     sc.run_to_end(counts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/hours"),
                   f"{out}/_checkpoint")
@@ -138,10 +163,14 @@ def stream_hourly_volume_watermarked(spark: SparkSession, base_dir: str, out_dir
 
 def stream_inbox_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Inbox reviews labelled as they arrive, with the model fitted
-    beforehand on all labelled reviews."""
-    out = out_dir or stream_folder(spark, "inbox_scoring", base_dir)
-    model = reviews.fit_on_all_reviews(spark, base_dir)
-    si.run_inbox_scoring(model, si.read_inbox_stream(spark, base_dir, INBOX_FILE), f"{out}/scored",
+    beforehand on all labelled reviews.  The first run saves the model, and
+    later ones go on with it, whatever has become of the reviews."""
+    inbox = table_path(base_dir, "review_inbox")
+    out = out_dir or stream_folder(spark, "inbox_scoring", inbox)
+    if not sc.path_exists(spark, f"{out}/model/classifier/data/_SUCCESS"):
+        reviews.fit_on_all_reviews(spark, base_dir).save(spark, f"{out}/model")
+    model = SentimentModel.load(spark, f"{out}/model")
+    si.run_inbox_scoring(model, si.read_inbox_stream(spark, inbox), f"{out}/scored",
                          f"{out}/_checkpoint")
     return sc.read_appended(spark, f"{out}/scored", ["inbox_id", "prediction", "p_positive"],
                             "inbox_id bigint, prediction string, p_positive double")

@@ -61,12 +61,12 @@ def normal(u1: Column, u2: Column, mean: float, sd: float) -> Column:
 
 def poisson(u: Column, mean: float, tail: float = 1e-15) -> Column:
     """Inverse-CDF Poisson draw: the number of CDF values below ``u``."""
-    thresholds, cdf, p, k = [], 0.0, math.exp(-mean), 0
-    while cdf < 1 - tail and k < 1000:
+    thresholds, cdf, k, p = [], 0.0, 0, math.exp(-mean)
+    while cdf < 1 - tail and (k <= mean or p > tail * tail):
         cdf += p
         thresholds.append(cdf)
         k += 1
-        p *= mean / k
+        p = math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) if mean else 0.0
     total = F.lit(0)
     for t in thresholds:
         total = total + (u > F.lit(t)).cast("int")

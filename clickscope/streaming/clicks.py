@@ -1,16 +1,14 @@
 """Structured Streaming over arriving click files.
 
-Source.  Click files land in a folder; ``read_click_stream`` reads them in
-arrival order (``maxFilesPerTrigger`` files per micro-batch) with the
-declared schema.
-
-Copies.  A redelivered copy keeps the original's ``received_at`` and arrives
-shortly after it, while originals arrive in ``received_at`` order.  So
-deduplication runs with a watermark on ``received_at``:
-``dropDuplicatesWithinWatermark`` keeps each event id only as long as a copy
-can still arrive, which bounds the state, and no original is ever behind
-that watermark.  Event time (``ts``) has no watermark in the running
-aggregates, so a row counts however late it happened.
+Source.  ``read_click_stream`` reads the click files of a folder, or one file,
+in arrival order with the declared schema, a bounded number of bytes per
+micro-batch.
+
+Copies.  A redelivered copy may arrive any time after its original, and
+originals come in any order, so the ids of all events seen are kept as state:
+every event counts once, however late it arrives.  That state grows with the
+number of events; use the RocksDB state store, which keeps it on disk
+(``build_session`` does).  Event time (``ts``) has no watermark either.
 
 Results.  Running aggregates are written in update mode through
 ``foreachBatch``: each micro-batch's changed rows go to their own
@@ -32,21 +30,25 @@ from clickscope.functions.columns import MICROS_PER_SECOND, normalise_name
 from clickscope.operators import cleaning, sessions
 from clickscope.sources.tables import CLICK_EVENTS_SCHEMA
 
-COPY_DELAY = "1 hour"
+MAX_BATCH_BYTES = 16 << 30
+
+
+def stream_files(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of a folder, or a single file, as a stream.  A micro-batch
+    has at most ``MAX_BATCH_BYTES``, or ``files_per_batch`` files if given."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    # As a pattern, the path may name a file as well as a folder.
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{source[:-1]}[{source[-1]}]")
 
 
-def read_click_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Click files of ``source_dir`` matching ``file_glob`` as a stream."""
-    return (spark.readStream.schema(CLICK_EVENTS_SCHEMA)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+def read_click_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Click files as a stream (see ``stream_files``)."""
+    return stream_files(spark, source.rstrip("/"), CLICK_EVENTS_SCHEMA, files_per_batch)
 
 
-def distinct_click_stream(stream: DataFrame, copy_delay: str = COPY_DELAY) -> DataFrame:
-    """The stream with redelivered copies dropped (bounded state, see above)."""
-    return stream.withWatermark("received_at", copy_delay).dropDuplicatesWithinWatermark(["event_id"])
+def distinct_click_stream(stream: DataFrame) -> DataFrame:
+    """The stream with one row per event."""
+    return stream.dropDuplicates(["event_id"])
 
 
 def _batch_writer(path: str):
@@ -145,9 +147,9 @@ def hourly_revenue_updates(stream: DataFrame, purchases=(cleaning.PURCHASE,)) ->
 
 
 def unique_users_updates(stream: DataFrame, purchases=(cleaning.PURCHASE,), rsd: float = 0.05) -> DataFrame:
-    """Running sketches of distinct users and buyers."""
+    """Running sketches of distinct users and buyers; copies do not matter to them."""
     buy = normalise_name("event").isin(list(purchases))
-    return distinct_click_stream(stream).agg(
+    return stream.agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_users"),
         F.approx_count_distinct(F.when(buy, F.col("user_id")), rsd).alias("approx_buyers"))
 

@@ -13,16 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickscope.operators.text import SentimentModel
 from clickscope.sources.tables import REVIEW_INBOX_SCHEMA
-from clickscope.streaming.clicks import run_to_end
+from clickscope.streaming.clicks import run_to_end, stream_files
 
 
-def read_inbox_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Inbox files of a folder as a stream, in arrival order."""
-    return (spark.readStream.schema(REVIEW_INBOX_SCHEMA)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+def read_inbox_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Inbox files of a folder, or one file, as a stream, in arrival order."""
+    return stream_files(spark, source.rstrip("/"), REVIEW_INBOX_SCHEMA, files_per_batch)
 
 
 def run_inbox_scoring(model: SentimentModel, inbox: DataFrame, table: str, checkpoint: str) -> StreamingQuery:

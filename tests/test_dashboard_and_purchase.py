@@ -133,11 +133,11 @@ def test_model_evaluation(spark):
 
 
 def test_auc_distributed_path_matches_small_path(spark, monkeypatch):
-    from clickscope.operators import metrics as m
+    from clickscope.operators import metrics as m, ordering
     rows = [(i % 2, float((i * 7919) % 101) / 100) for i in range(400)]
     df = spark.createDataFrame(rows, "label int, score double")
     small = m.roc_auc(df).first()
-    monkeypatch.setattr(m, "SMALL_DISTINCT", 0)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 10)
     big = m.roc_auc(df).first()
     assert (small["n_pos"], small["n_neg"]) == (big["n_pos"], big["n_neg"]) == (200, 200)
     assert small["roc_auc"] == pytest.approx(big["roc_auc"], abs=1e-12)

@@ -43,7 +43,7 @@ def test_median_distributed_path(spark, monkeypatch):
     from clickscope.operators import ordering
     df = spark.createDataFrame([(float(i % 37),) for i in range(1001)], "d double")
     small = ordering.exact_median(df, "d")
-    monkeypatch.setattr(ordering, "SMALL_DISTINCT", 0)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 5)
     assert ordering.exact_median(df, "d") == small == float(sorted(i % 37 for i in range(1001))[500])
 
 
@@ -95,7 +95,7 @@ def test_propensity_clips_and_keeps_nulls(spark):
 def test_median_from_counts_distributed(spark, monkeypatch):
     from clickscope.operators import ordering
     counts = spark.createDataFrame([(float(v), c) for v, c in [(1, 3), (2, 1), (5, 2), (9, 4)]], "v double, n long")
-    monkeypatch.setattr(ordering, "SMALL_DISTINCT", 0)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 2)
     assert ordering.median_from_counts(counts, "v", "n", 10, 4) == 5.0
     assert ordering.median_from_counts(counts.filter("v < 9"), "v", "n", 6, 3) == 1.5
 

@@ -94,8 +94,15 @@ def test_clickstream_report(spark):
     rep = jobs.clickstream_report(spark, base, out).first()
     sql = jobs.CLICK_LOG_INGEST_SQL
     _, [(n, users)] = duck_rows(f"SELECT count(*), count(DISTINCT user_id) FROM ({sql})", base)
-    assert rep["n_events"] == n
-    assert abs(rep["approx_users"] - users) <= 0.1 * users
+    assert (rep["n_events"], rep["approx_users"]) == (n, users)
+    _, [(revenue, buyers, visitors)] = duck_rows(
+        f"""SELECT sum(price), count(DISTINCT user_id) FILTER (event = 'purchase'),
+            count(DISTINCT user_id) FILTER (event <> 'purchase') FROM ({sql})""", base)
+    assert rep["revenue"] == pytest.approx(revenue) and rep["conversion"] == pytest.approx(buyers / visitors)
+    _, [top] = duck_rows(f"SELECT page, count(DISTINCT user_id) AS n FROM ({sql}) GROUP BY 1 ORDER BY n DESC, page LIMIT 1", base)
+    assert (rep["top_page"], rep["top_page_users"]) == top
+    _, [(most,)] = duck_rows(f"SELECT count(*) AS n FROM ({sql}) GROUP BY epoch_us(ts) // 3600000000 ORDER BY n DESC LIMIT 1", base)
+    assert rep["busiest_hour_events"] == most
     for name in ("event_counts", "page_unique_users", "hourly_events", "quarantine"):
         assert os.path.isdir(f"{out}/{name}")
     hours = spark.read.option("header", True).csv(f"{out}/hourly_events").collect()

@@ -32,7 +32,7 @@ def test_scans_read_only_needed_columns(spark):
     [schema] = set(_read_schemas(plan_of(clicks.event_counts(spark, base))))
     assert schema == "event_id:bigint,event:string"
     schemas = set(_read_schemas(plan_of(clicks.sessionize(spark, base))))
-    assert schemas == {"event_id:bigint,user_id:bigint,ts:timestamp"}
+    assert schemas == {"event_id:bigint,user_id:bigint,ts:timestamp", "user_id:bigint,ts:timestamp"}
     [kpi] = set(_read_schemas(plan_of(dashboard.customer_kpis(spark, base))))
     assert kpi == "customer_id:bigint,purchase:int,region:string,spend:double"
 
