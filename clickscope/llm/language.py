@@ -160,7 +160,8 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return LanguageModel([])
     share = F.coalesce(*[F.when(F.col(lang_col) == r[0], F.lit(rows / r[1])) for r in sizes])
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1 << 40)) / float(1 << 40)
-    sample = sorted(tuple(r) for r in known.where(draw < share).select(id_col, lang_col, text_col).collect())
+    sample = sorted((tuple(r) for r in known.where(draw < share).select(id_col, lang_col, text_col).collect()),
+                    key=lambda r: (str(r[0]), r[2]))
     return train([text for _, _, text in sample], [language for _, language, _ in sample])
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.text_blocks import read_documents, text_blocks
+from clickscope.llm.text_blocks import materialize, read_documents, text_blocks
 
 # Share of a host's running text that the article's element holds at least.
 ARTICLE_SHARE = 0.8
@@ -111,26 +111,29 @@ def _elements(pages: DataFrame) -> DataFrame:
                         elif kind == "text" and not aside:
                             chars[path] = chars.get(path, 0) + len(text.strip())
                     for path, n in times.items():
-                        own = found.setdefault((host, path), [0, 0])
+                        own = found.setdefault((host, path), [0, 0, 0])
                         own[0] += zlib.crc32(f"{key} {n}".encode())
                         own[1] += sum(c for p, c in chars.items() if inside(p, path))
+                        own[2] += n
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([h for h, _ in found]), pa.array([p for _, p in found]),
-                     pa.array([v[0] for v in found.values()], pa.int64()), pa.array([v[1] for v in found.values()], pa.int64())],
-                    names=["host", "path", "print", "chars"])
+                     *[pa.array([v[k] for v in found.values()], pa.int64()) for k in range(3)]],
+                    names=["host", "path", "print", "chars", "times"])
 
-    return (pages.mapInArrow(describe, "host string, path string, print long, chars long")
-            .groupBy("host", "path").agg(F.sum("print").alias("print"), F.sum("chars").alias("chars")))
+    return (pages.mapInArrow(describe, "host string, path string, print long, chars long, times long")
+            .groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("print", "chars", "times")]))
 
 
 def article_elements(pages: DataFrame) -> DataFrame:
-    """The path of each host's article element, from pages with the columns
-    ``host``, ``key`` and ``html``."""
+    """The number of each host's ``pages`` and the path of its article
+    ``element``, from pages with the columns ``host``, ``key`` and ``html``."""
     elements = _elements(pages)
-    whole = elements.where("path = ''").select("host", F.col("print").alias("every_page"), F.col("chars").alias("all_chars"))
+    whole = elements.where("path = ''").select("host", F.col("print").alias("every_page"), F.col("chars").alias("all_chars"),
+                                               F.col("times").alias("pages"))
     return (elements.join(whole, "host")
             .where((F.col("print") == F.col("every_page")) & (F.col("chars") >= ARTICLE_SHARE * F.col("all_chars")))
-            .groupBy("host").agg(F.max(F.struct(F.size(F.split("path", "/")), "path"))["path"].alias("element")))
+            .groupBy("host").agg(F.first("pages").alias("pages"),
+                                 F.max(F.struct(F.size(F.split("path", "/")), "path"))["path"].alias("element")))
 
 
 def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -146,7 +149,15 @@ def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     plain = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"),
         F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)).alias("host"))
-    elements = article_elements(plain.select("host", F.xxhash64("id", "url").alias("key"), "html"))
+    elements = materialize(article_elements(plain.select("host", F.xxhash64("id", "url").alias("key"), "html")), "page_elements")
+    # The pages of a large host are dealt to several runs, each of which gets the host's element.
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    run_pages = (elements.agg(F.sum("pages")).first()[0] or 0) // partitions + 1
+    elements = elements.withColumn("runs", F.ceil(F.col("pages") / run_pages))
+    large = elements.where("runs > 1").select("host", "runs")  # fewer hosts than partitions
+    dealt = (plain.join(F.broadcast(large), "host", "left")
+             .withColumn("run", F.coalesce(F.pmod(F.xxhash64("id", "url"), F.col("runs")), F.lit(0))))
+    elements = elements.select("host", "element", F.explode(F.sequence(F.lit(0).cast("long"), F.col("runs") - 1)).alias("run"))
 
     def extract(batches):
         for batch in batches:
@@ -157,7 +168,7 @@ def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                      pa.array([len(t) for t in found], pa.int64())], names=["id", "url", "text", "n_chars"])
 
     kind = dict(plain.dtypes)["id"]
-    found = (plain.join(elements, "host", "left").select("id", "url", "html", "element")
+    found = (dealt.join(elements, ["host", "run"], "left").select("id", "url", "html", "element")
              .mapInArrow(extract, f"id {kind}, url string, text string, n_chars long"))
     return found.toDF(id_col, url_col, "text", "n_chars")
 
