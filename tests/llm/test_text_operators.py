@@ -138,7 +138,7 @@ def test_similar_lines_form_groups(spark):
 
 
 def test_most_lines_with_one_typing_error_are_found(spark):
-    """SimHash blocks miss about a third of such pairs; a pair that they find is always right."""
+    """SimHash blocks miss about three in ten of such pairs; a pair that they find is always right."""
     rows = []
     for i in range(100):
         line = " ".join(words(25, i))
