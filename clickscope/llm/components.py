@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.text_blocks import materialize
@@ -35,18 +35,30 @@ def connected_components(links: DataFrame) -> DataFrame:
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("root"))
 
 
-def link_in_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """Connect items that share buckets and are similar.
+def link_in_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
+                    possible: Callable[[str, str], Column] | None = None) -> DataFrame | None:
+    """Connect all items that share a bucket and are similar.
 
     ``members`` has the columns ``id`` and ``bucket``. ``similar`` is given
-    pairs ``a`` and ``b`` and returns them with a column ``close``. In every
-    turn each bucket compares one item of each group in it, another one than
-    before, with two items of other groups; it ends when no bucket links any
-    more. So a bucket of n items costs about 2 n comparisons a turn, however
-    many of them are alike. Returns the components (see
-    ``connected_components``), or nothing if there is no link.
+    pairs ``a`` and ``b`` and returns them with a column ``close``. ``possible``
+    gets the aliases of two members and returns a condition on their further
+    columns that similar items always meet.
+
+    First each bucket compares one item of each group in it, another one every
+    turn, with two items of other groups. That joins large groups at about 2 n
+    comparisons a turn for n items. When it links nothing more, all pairs of
+    items that share a bucket but not a group are compared, so no link is
+    missed. Returns the components (see ``connected_components``), or nothing
+    if there is no link.
     """
     tested, classes, turn = None, None, 0
+
+    def compare(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if tested is not None:
+            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
+        found = materialize(similar(pairs), "links")
+        return found, found.where("close").select("a", "b")
+
     while True:
         if classes is None:
             spread = members.withColumn("group", F.col("id"))
@@ -57,15 +69,20 @@ def link_in_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame
         hubs = (chosen.groupBy("bucket")
                 .agg(F.min(F.struct("group", "id")).alias("low"), F.max(F.struct("group", "id")).alias("high"))
                 .where("low.group < high.group"))
-        pairs = (chosen.join(hubs, "bucket").select("id", "group", F.explode(F.array("low", "high")).alias("hub"))
-                 .where("group != hub.group")
-                 .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        found = materialize(similar(pairs), "links")
-        links = found.where("close").select("a", "b")
-        if links.isEmpty():
-            return classes
+        found, links = compare(
+            chosen.join(hubs, "bucket").select("id", "group", F.explode(F.array("low", "high")).alias("hub"))
+            .where("group != hub.group")
+            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
         tested = found if tested is None else tested.union(found)
+        if links.isEmpty():
+            break
         classes = connected_components(links if classes is None else links.union(classes))
         turn += 1
+    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group"))
+    if possible is not None:
+        apart &= possible("x", "y")
+    _, links = compare(spread.alias("x").join(spread.alias("y"), apart)
+                       .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    if links.isEmpty():
+        return classes
+    return connected_components(links if classes is None else links.union(classes))

@@ -100,6 +100,15 @@ def test_components_match_union_find(spark):
     assert got == {i: find(i) for i in range(500) if find(i) != i}
 
 
+def test_every_pair_in_a_bucket_is_compared(spark):
+    """Also if the bucket's first and last items are like no other, and if only two outer members of groups are alike."""
+    links = {(5, 6), (20, 21), (21, 22), (30, 31), (31, 32), (22, 32)}
+    members = [(i, 1) for i in (1, 5, 6, 9)] + [(i, 2) for i in (11, 20, 21, 22, 30, 31, 32, 40)]
+    close = F.concat_ws(" ", "a", "b").isin([f"{a} {b}" for a, b in links])
+    got = components.link_in_buckets(spark.createDataFrame(members, "id long, bucket long"), lambda p: p.withColumn("close", close))
+    assert {r["node"]: r["root"] for r in got.collect()} == {6: 5, 21: 20, 22: 20, 30: 20, 31: 20, 32: 20}
+
+
 def test_contained_items_match_brute_force(spark):
     def shingles(text):
         w = re.findall(r"\w+", text.lower())
