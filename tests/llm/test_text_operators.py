@@ -146,14 +146,26 @@ def test_similar_lines_form_groups(spark):
     assert got == {i: 0 for i in range(1, 30)}
 
 
-def test_most_lines_with_one_typing_error_are_found(spark):
-    """SimHash blocks miss about three in ten of such pairs; a pair that they find is always right."""
+def test_lines_with_one_typing_error_are_found(spark):
     rows = []
     for i in range(100):
         line = " ".join(words(25, i))
         rows += [(2 * i, line), (2 * i + 1, line[:60] + "z" + line[61:])]
     got = {r["doc_id"]: r["keep_id"] for r in fuzzy_lines.similar_lines(frame(spark, rows)).collect()}
-    assert all(keep == i - 1 for i, keep in got.items()) and len(got) >= 60
+    assert all(keep == i - 1 for i, keep in got.items()) and len(got) >= 99
+
+
+def test_lines_are_found_up_to_the_threshold(spark):
+    """Random edits in 1%, 5% and just under 10% of the letters, in short and long lines."""
+    rng, rows = random.Random(4), []
+    for i in range(300):
+        line = list(" ".join(words((6, 15, 25, 60)[i % 4], i)))
+        rows.append((2 * i, "".join(line)))
+        for at in rng.sample(range(len(line)), max(1, int(len(line) * (0.01, 0.05, 0.098)[i % 3]))):
+            line[at] = "z"
+        rows.append((2 * i + 1, "".join(line)))
+    got = {r["doc_id"]: r["keep_id"] for r in fuzzy_lines.similar_lines(frame(spark, rows)).collect()}
+    assert all(keep == i - 1 for i, keep in got.items()) and len(got) >= 291
 
 
 def test_encoding_matches_the_library(spark):
