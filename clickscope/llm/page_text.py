@@ -4,8 +4,8 @@ Pages of one host share a template. Every element of a page is known by its
 path of tags and classes, and elements that occur equally often on each of the
 host's pages form an equivalence class. The class that every page has once is
 the host's template; its elements are nested by their paths. What remains are
-the slots between them, and the innermost template element that holds nearly
-all of the running text is the slot of the article.
+the slots between them, and the innermost template element that holds all of
+the running text, headline and lead included, is the slot of the article.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.text_blocks import materialize, read_documents, text_blocks
 
-# Share of a host's running text that the article's element holds at least.
-ARTICLE_SHARE = 0.8
 # Elements that can be part of a template, and those of them that never hold running text.
 FRAMES = {"html", "body", "head", "div", "main", "article", "section", "table", "tbody", "tr", "td", "center",
           "nav", "header", "footer", "aside", "form", "menu", "dialog", "title", "address"}
@@ -131,7 +129,7 @@ def article_elements(pages: DataFrame) -> DataFrame:
     whole = elements.where("path = ''").select("host", F.col("print").alias("every_page"), F.col("chars").alias("all_chars"),
                                                F.col("times").alias("pages"))
     return (elements.join(whole, "host")
-            .where((F.col("print") == F.col("every_page")) & (F.col("chars") >= ARTICLE_SHARE * F.col("all_chars")))
+            .where((F.col("print") == F.col("every_page")) & (F.col("chars") == F.col("all_chars")))
             .groupBy("host").agg(F.first("pages").alias("pages"),
                                  F.max(F.struct(F.size(F.split("path", "/")), "path"))["path"].alias("element")))
 

@@ -211,3 +211,13 @@ def test_page_text_leaves_out_the_frame(spark):
         article = re.search(r"<article>(.*)</article>", pages[r["page_id"]], re.S)[1].replace("<br>", " ")
         blocks = [" ".join(html.unescape(re.sub(r"<[^>]*>", "", b)).split()) for b in re.split(r"</?(?:p|h1)>", article)]
         assert r["text"] == "\n".join(b for b in blocks if b)
+
+
+def test_page_text_keeps_headline_and_lead_beside_the_content(spark):
+    # made up for the test
+    page = """<html><body><nav>Home</nav><article><h1>Headline %d</h1><p>Lead</p><div class="content"><p>""" + "Long text. " * 50 + \
+        """</p></div></article><footer>us</footer></body></html>"""
+    other = "<html><body><nav>Home</nav><article><div class='content'></div><div class='story'><p>Elsewhere</p></div></article></body></html>"
+    rows = [(i, f"https://b.example/{i}", page % i) for i in range(9)] + [(9, "https://b.example/9", other)]
+    got = {r["page_id"]: r["text"] for r in page_text.page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Headline {i}\nLead\n" + ("Long text. " * 50).strip() for i in range(9)} | {9: "Elsewhere"}
