@@ -83,6 +83,14 @@ def test_near_copies_find_planted_groups(spark):
     assert got == {i: min(ids) for ids in truth.values() for i in ids}
 
 
+def test_few_shingles_are_listed_for_small_blocks_of_texts(spark):
+    shared = " ".join(words(30, 1))
+    docs = frame(spark, [(i, " ".join(words(300, 10 + i)) + (f" {shared}" if i % 5 == 0 else "")) for i in range(120)])
+    docs = docs.repartition(40)  # about three texts a block
+    found = near_copies.shingle_weights(docs)
+    assert len(near_copies.common_candidates(docs)) < 100 and len(found.shingles) == 26
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(2)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(400, 440)]
