@@ -1,82 +1,136 @@
 """Passages that repeat across documents.
 
-Documents are cut into lines or paragraphs, the normalised units are grouped by
-digest over the whole corpus, and only the earliest ranked occurrence stays.
+A passage is a run of words, wherever it begins and ends. Every repeated run of
+``min_words`` words is found: of the shorter runs in it, the one with the
+smallest hash is the same in each copy, so the first pass looks for repeats
+among these alone. The second pass compares all runs of ``min_words`` words
+around them, and neighbouring repeats are joined. Only the earliest ranked
+occurrence stays.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.text_blocks import materialize, read_documents, text_blocks
+from clickscope.llm.text_blocks import materialize, mix, read_documents, text_blocks
 
-SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
 MIN_WORDS = 20
+_WORD = re.compile(r"\S+")
 
 
-def unit_spans(text: str, unit: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each line or paragraph of a text."""
-    start = 0
-    for gap in SEPARATORS[unit].finditer(text):
-        yield start, gap.start()
-        start = gap.end()
-    yield start, len(text)
+class _WordHashes(dict):
+    """64-bit hashes of words, each computed once."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = found = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+        return found
 
-def _units(docs: DataFrame, unit: str, min_words: int) -> DataFrame:
-    schema = pa.schema([("row", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
-                        ("words", pa.int32()), ("digest", pa.binary())])
+    def of(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    n = max(len(words) - size + 1, 0)
+    out = np.zeros(n, np.uint64)
+    for k in range(size):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + words[k:k + n]
+    return mix(out)
+
+
+def seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the runs of half the length that have the smallest
+    hash within some run of ``min_words`` words."""
+    size = (min_words + 1) // 2
+    if len(words) < min_words:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    hashes = run_hashes(words, size)
+    near = np.lib.stride_tricks.sliding_window_view(hashes, min_words - size + 1)
+    places = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    return places, hashes[places]
+
+
+def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
+    def cut(batches):
+        known = _WordHashes()
+        for batch in batches:
+            for part, texts in text_blocks(batch, "text"):
+                found = [seeds(known.of(text.lower().split()), min_words)[1] for text in texts]
+                at = np.repeat(np.arange(len(texts)), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(at)),
+                                                  pa.array(np.concatenate(found).view(np.int64))], names=["row", "seed"])
+
+    return docs.select("row", "text").mapInArrow(cut, "row long, seed long")
+
+
+def _runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """All runs of ``min_words`` words around the given seeds of each text."""
     def cut(batches):
+        known = _WordHashes()
         for batch in batches:
             for part, texts in text_blocks(batch, "text"):
-                rows = []
-                for i, text in enumerate(texts):
-                    for start, end in unit_spans(text, unit):
-                        words = text[start:end].lower().split()
-                        if len(words) >= min_words:
-                            digest = hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16)
-                            rows.append((i, start, end, len(words), digest.digest()))
-                found = pa.table(list(zip(*rows)) or [[]] * 5, schema=schema)
-                for out in found.to_batches():
-                    own = part.select(["id", "rank"]).take(out.column("row"))
-                    yield pa.RecordBatch.from_arrays([*own.columns, *out.columns[1:]],
-                                                     names=["id", "rank", *schema.names[1:]])
+                for i, (text, listed) in enumerate(zip(texts, part.column("seeds"))):
+                    spans = np.array([m.span() for m in _WORD.finditer(text)], np.int32).reshape(-1, 2)
+                    words = known.of([text[a:b].lower() for a, b in spans.tolist()])
+                    places, hashes = seeds(words, min_words)
+                    places = places[np.isin(hashes.view(np.int64), listed.values.to_numpy())]
+                    runs = np.unique(places[:, None] - np.arange(min_words // 2 + 1))
+                    runs = runs[(runs >= 0) & (runs <= len(words) - min_words)]
+                    own = part.slice(i, 1).select(["row", "id", "rank"]).take(pa.array(np.zeros(len(runs), np.int64)))
+                    yield pa.RecordBatch.from_arrays(
+                        [*own.columns, pa.array(runs.astype(np.int32)), pa.array(spans[runs, 0]),
+                         pa.array(spans[runs + min_words - 1, 1]),
+                         pa.array(run_hashes(words, min_words)[runs].view(np.int64))],
+                        names=["row", "id", "rank", "at", "start", "end", "digest"])
 
     kinds = dict(docs.dtypes)
-    return docs.mapInArrow(cut, f"id {kinds['id']}, rank {kinds['rank']}, start int, end int, words int, digest binary")
+    return docs.mapInArrow(cut, f"row long, id {kinds['id']}, rank {kinds['rank']}, at int, start int, end int, digest long")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank_col: str | None = None,
-                      unit: str = "line", min_words: int = MIN_WORDS) -> DataFrame:
-    """Every occurrence of a repeated line or paragraph but the earliest.
-
-    Units are equal if they are identical in lower case with single spaces.
-    The earliest is the one with the smallest ``rank_col`` (the id if none is
-    given), then the smallest id, then the first in its document; nulls come
-    first. Units of fewer than ``min_words`` words are left alone, and so are
-    null and empty texts. Rows that repeat an id and a text are occurrences of
-    their own in the count, and their first occurrence stays in each of them.
-    Returns the id, ``start`` and ``end`` (code points in the original text)
-    and ``words`` of the passage to remove, and ``keep_id``, ``keep_start`` and
-    ``keep_end`` of the one that stays.
+                      min_words: int = MIN_WORDS) -> DataFrame:
+    """Every occurrence of a repeated passage but the earliest.
+
+    A passage is a run of ``min_words`` words or more, within a line or over
+    several. Passages are equal if they are identical in lower case with single
+    spaces. The earliest is the one with the smallest ``rank_col`` (the id if
+    none is given), then the smallest id, then the first in its document; nulls
+    come first. It can itself be repeated in part from an earlier one. Null and
+    empty texts have no passages, and a row that repeats an id and a text has
+    those of the first one. Returns the id, ``start`` and ``end`` (code points
+    in the original text) and ``words`` of the passage to remove, and
+    ``keep_id``, ``keep_start`` and ``keep_end`` of the one that stays. Passages
+    of one document that stay in different places can overlap.
     """
-    plain = docs.select(F.col(id_col).alias("id"), F.col(rank_col or id_col).alias("rank"),
-                        F.col(text_col).alias("text"))
-    units = materialize(_units(plain, unit, min_words), "passages")
-    place = F.struct("rank", "id", "start", "end")
-    first = (units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    plain = docs.select(F.col(id_col).alias("id"), F.col(rank_col or id_col).alias("rank"), F.col(text_col).alias("text"))
+    plain = plain.withColumn("row", F.xxhash64("id", "rank", "text"))
+    found = materialize(_seeds(plain, min_words), "passage_seeds")
+    repeated = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
+    inner = found.join(repeated, "seed").groupBy("row").agg(F.collect_set("seed").alias("seeds"))
+    runs = materialize(_runs(plain.join(inner, "row"), min_words), "passages")
+    first = (runs.groupBy("digest").agg(F.min(F.struct("rank", "id", "start", "end", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").drop("n"))
-    return (units.join(first, "digest")
-            .where(~F.struct("id", "start").eqNullSafe(F.struct("first.id", "first.start")))
-            .select(F.col("id").alias(id_col), "start", "end", "words", F.col("first.id").alias("keep_id"),
-                    F.col("first.start").alias("keep_start"), F.col("first.end").alias("keep_end")))
+    # A run that overlaps its own first occurrence is part of what stays.
+    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("start") < F.col("first.end"))
+    moved = F.col("at") - F.col("first.at")
+    order = Window.partitionBy("row", "keep_id", "moved").orderBy("at")
+    return (runs.join(first, "digest").where(~same)
+            .select("row", "id", "at", "start", "end", F.col("first.id").alias("keep_id"), moved.alias("moved"),
+                    F.col("first.start").alias("keep_start"), F.col("first.end").alias("keep_end"))
+            .withColumn("piece", F.col("at") - F.dense_rank().over(order))
+            .groupBy("row", "id", "keep_id", "moved", "piece")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 (F.max("at") - F.min("at") + min_words).alias("words"),
+                 F.min("keep_start").alias("keep_start"), F.max("keep_end").alias("keep_end"))
+            .select(F.col("id").alias(id_col), "start", "end", "words", "keep_id", "keep_start", "keep_end"))
 
 
 def remove_passages(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -98,5 +152,5 @@ def remove_passages(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", t
 
 
 def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The repeated long lines of all documents, with the occurrence that stays."""
+    """The repeated passages of all documents, with the occurrence that stays."""
     return repeated_passages(read_documents(spark, base_dir))

@@ -147,6 +147,20 @@ def test_passages_are_removed_once(spark):
     assert rest[0]["kept_spans"] is None
 
 
+def test_passages_are_found_inside_and_across_lines(spark):
+    passage, own = words(40, 1), [" ".join(words(30, 10 + i)) for i in range(6)]
+    across = "\n".join(" ".join(passage[i:i + 8]) for i in range(0, 40, 8))
+    docs = frame(spark, [(0, f"{own[0]} {' '.join(passage)} {own[1]}"), (1, f"{own[2]}\n{across}\n{own[3]}"),
+                         (2, f"{own[4]} {' '.join(passage[5:25])} {own[5]}"), (3, " ".join(passage[:19])), (4, "again " * 100)])
+    spans = passages.repeated_passages(docs)
+    got = {r["doc_id"]: r for r in spans.where("doc_id < 4").collect()}
+    assert {i: (r["words"], r["keep_id"]) for i, r in got.items()} == {1: (40, 0), 2: (20, 0)}
+    rest = {r["doc_id"]: r["text"] for r in passages.remove_passages(docs, spans).collect()}
+    assert len(rest[4].split()) == 20 and rest[2].split() == f"{own[4]} {own[5]}".split()
+    assert (got[1]["start"], got[1]["end"]) == (len(own[2]) + 1, len(own[2]) + 1 + len(across))
+    assert got[1]["keep_start"] == len(own[0]) + 1
+
+
 def test_similar_lines_form_groups(spark):
     line = "Copyright %d by the made up company for testing, all rights to these words are reserved"
     rows = [(i, f"{' '.join(words(12, i))}\n{line % (2000 + i)}") for i in range(30)]
