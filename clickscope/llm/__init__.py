@@ -13,4 +13,7 @@ applies it to the tables of a folder:
 * ``page_text``        - main text of web pages
 * ``passages``         - passages that repeat across documents
 * ``contamination``    - test items inside documents
+* ``pieces``           - piece ids of a text, and the text back from them
+* ``spelling``         - spelling variants among the words of all texts
+* ``manifest``         - a tree of digests over a table, and the proof of each row
 """
