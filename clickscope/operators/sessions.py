@@ -54,9 +54,24 @@ def with_bucket_widths(events: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET
             .drop("_hot_width"))
 
 
+def in_time_buckets(events: DataFrame, bucket_minutes: float | None = DEFAULT_BUCKET_MINUTES,
+                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Rows with a user and a time, dealt to tasks by user and time bucket
+    (``_bucket``), with the time in microseconds as ``_us``."""
+    known = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    if bucket_minutes:
+        known = known.withColumn("_width", F.lit(_micros(bucket_minutes)))
+    else:
+        known = with_bucket_widths(known, rows_per_bucket)
+    us = F.unix_micros("ts")
+    width = F.col("_width")
+    bucket = F.coalesce(((us - F.pmod(us, width)) / width).cast("long"), F.lit(0).cast("long"))
+    return known.withColumn("_us", us).withColumn("_bucket", bucket).drop("_width").repartition("user_id", "_bucket")
+
+
 def annotate_sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES,
                       bucket_minutes: float | None = DEFAULT_BUCKET_MINUTES,
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = ROWS_PER_BUCKET, keep_buckets: bool = False) -> DataFrame:
     """Per event: ``prev_ts``, ``gap_us``, ``is_start`` and ``session_seq``.
 
     ``events`` holds ``event_id``, ``user_id`` and ``ts`` (extra columns are
@@ -64,22 +79,10 @@ def annotate_sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTE
     identical rows count once.  Copies share user and time, hence bucket, so
     they are removed inside the ``(user, bucket)`` partitioning: the big side
     is shuffled exactly once.  ``session_seq`` counts from 1 within each user.
+    ``keep_buckets`` also returns ``_us`` and ``_bucket`` (see ``in_time_buckets``).
     """
     gap = _micros(gap_minutes)
-    known = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    if bucket_minutes:
-        known = known.withColumn("_width", F.lit(_micros(bucket_minutes)))
-    else:
-        known = with_bucket_widths(known, rows_per_bucket)
-    us = F.unix_micros("ts")
-    width = F.col("_width")
-    bucket = F.coalesce(((us - F.pmod(us, width)) / width).cast("long"), F.lit(0).cast("long"))
-    ev = (known
-          .withColumn("_us", us)
-          .withColumn("_bucket", bucket)
-          .drop("_width")
-          .repartition("user_id", "_bucket")
-          .distinct())
+    ev = in_time_buckets(events, bucket_minutes, rows_per_bucket).distinct()
 
     in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("_us", "event_id")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -105,7 +108,7 @@ def annotate_sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTE
     out = ev.join(stitch, ["user_id", "_bucket"], "inner")
     prev_us = F.coalesce(F.col("_prev_local"), F.col("_prev_last"))
     is_first_in_bucket = F.col("_prev_local").isNull()
-    extra = [c for c in events.columns if c not in ("event_id", "user_id", "ts")]
+    extra = [c for c in events.columns if c not in ("event_id", "user_id", "ts")] + (["_us", "_bucket"] if keep_buckets else [])
     return out.select(
         "event_id", "user_id", "ts", *extra,
         F.when(prev_us.isNotNull(), F.timestamp_micros(prev_us)).alias("prev_ts"),

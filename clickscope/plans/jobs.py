@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.functions.columns import utc_date
-from clickscope.operators import cleaning, clickstream
+from clickscope.operators import cleaning, clickstream, sales
 from clickscope.plans import clicks
 from clickscope.plans.generated import code_lists
 from clickscope.session import source_folder
@@ -173,3 +173,21 @@ SELECT count(*) AS n_events, count(DISTINCT user_id) AS users,
        count(DISTINCT user_id) FILTER (WHERE event = 'purchase') AS buyers,
        count(DISTINCT user_id) FILTER (WHERE event IS NOT NULL AND event <> 'purchase') AS visitors
 FROM ev"""
+
+
+def daily_sales_close(spark: SparkSession, base_dir: str, first=None, last=None, out_dir: str | None = None) -> DataFrame:
+    """Close the sales books for the days from ``first`` to ``last`` (dates; default: all in the log).
+
+    Returns the table of closes, which later closes extend."""
+    events = cleaning.normalised_clicks(tables.click_events(spark, base_dir), ("ts", "event", "price", "received_at"), dedup=False)
+    purchases = events.where(cleaning.is_purchase("event")).distinct()
+    return sales.close_sales(purchases, out_dir or source_folder(spark, "sales_closes", base_dir), first, last)
+
+
+DAILY_SALES_CLOSE_SQL = r"""
+WITH p AS (SELECT DISTINCT event_id, ts, received_at, coalesce(price, 0.0) AS price FROM click_events
+           WHERE lower(regexp_replace(event, '^[ \t]+|[ \t]+$', '', 'g')) = 'purchase'),
+n AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS close_date, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS event_date,
+             count(*) AS n_new, sum(price) AS revenue_new FROM p GROUP BY 1, 2)
+SELECT *, CAST(sum(n_new) OVER w AS BIGINT) AS n_total, sum(revenue_new) OVER w AS revenue_total
+FROM n WINDOW w AS (PARTITION BY event_date ORDER BY close_date)"""

@@ -8,13 +8,17 @@ the same test visitors.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.operators import features as feats
-from clickscope.operators import clickstream, metrics, models
+from clickscope.operators import cleaning, clickstream, forecast, metrics, models
 from clickscope.operators.ordering import exact_split
+from clickscope.plans.clicks import EVENTS_CTE_SQL, sessions_cte_sql
+from clickscope.session import job_folder
 from clickscope.sources import tables
 from clickscope.sources.tables import PURCHASE_FEATURES
 
@@ -265,3 +269,31 @@ def purchase_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
         })
     finally:
         split.unpersist()
+
+
+# --- forecast from the click log ---------------------------------------------
+
+TRAINING_DATE = datetime(2025, 1, 11, tzinfo=timezone.utc)
+SCORING_DATE = datetime(2025, 1, 21, tzinfo=timezone.utc)
+
+
+def purchase_forecast(spark: SparkSession, base_dir: str, training_date: datetime = TRAINING_DATE,
+                      scoring_date: datetime = SCORING_DATE) -> DataFrame:
+    """Who will buy within ten days of the scoring date, from the clicks before
+    it, by a model that learned the same as of the training date."""
+    events = cleaning.normalised_clicks(tables.click_events(spark, base_dir), ("user_id", "ts", "event"), dedup=False)
+    path = job_folder(spark, "purchase_forecast", fresh=True)
+    forecast.examples_as_of(events, [training_date, scoring_date]).write.parquet(path)
+    return forecast.forecast_purchases(spark.read.parquet(path))
+
+
+def examples_sql(date: str, days: int = 10) -> str:
+    """The examples as of a date (``YYYY-MM-DD``, UTC) in SQL."""
+    return f"""WITH{EVENTS_CTE_SQL.replace("FROM click_events", f"FROM click_events WHERE ts < TIMESTAMPTZ '{date} 00:00:00+00'")},
+{sessions_cte_sql(1_800_000_000)},
+b AS (SELECT DISTINCT user_id FROM click_events
+      WHERE ts >= TIMESTAMPTZ '{date} 00:00:00+00' AND ts < TIMESTAMPTZ '{date} 00:00:00+00' + INTERVAL {days} DAY
+        AND lower(regexp_replace(event, '^[ \t]+|[ \t]+$', '', 'g')) = 'purchase')
+SELECT user_id, count(*) AS visits, avg(duration_seconds) / 60 AS time_on_site,
+       CAST(user_id IN (SELECT user_id FROM b WHERE user_id IS NOT NULL) AS INTEGER) AS purchase
+FROM ss GROUP BY user_id"""

@@ -23,6 +23,13 @@ CLICK_EVENTS_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+SEARCH_REQUESTS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("url", T.StringType()),
+])
+
 SHOPPERS_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("age", T.IntegerType()),
@@ -69,6 +76,7 @@ EVENT_KINDS_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "click_events": CLICK_EVENTS_SCHEMA,
+    "search_requests": SEARCH_REQUESTS_SCHEMA,
     "shoppers": SHOPPERS_SCHEMA,
     "visitor_features": VISITOR_FEATURES_SCHEMA,
     "reviews": REVIEWS_SCHEMA,
@@ -110,6 +118,11 @@ def click_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "click_events")
 
 
+def search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests sent from search boxes."""
+    return read_table(spark, base_dir, "search_requests")
+
+
 def shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer profile snapshot."""
     return read_table(spark, base_dir, "shoppers")

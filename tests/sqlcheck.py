@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["documents", "click_events", "shoppers", "visitor_features", "reviews", "review_inbox", "site_pages", "event_kinds"]
+TABLES = ["documents", "click_events", "search_requests", "shoppers", "visitor_features", "reviews", "review_inbox", "site_pages", "event_kinds"]
 
 
 def data_root() -> str:
