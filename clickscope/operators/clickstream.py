@@ -239,3 +239,34 @@ def page_index(events: DataFrame, pages: DataFrame) -> DataFrame:
     return (events.select("event_id", "page")
             .join(pages.select("page", "page_idx", "section"), on="page", how="left")
             .select("event_id", "page", "page_idx", "section"))
+
+
+# Registers of a distinct-count sketch, as a power of two: a relative error of about 1.6%.
+SKETCH_BITS = 12
+
+
+def traffic_sketches(events: DataFrame, purchases: Iterable[str] = (PURCHASE,)) -> DataFrame:
+    """Events, revenue and distinct-count sketches of users, buyers and
+    visitors per page and UTC day.
+
+    The rows can be stored, and those of any days and pages merged later
+    without the events (``merge_sketches``).  ``events`` has one row per event."""
+    buy, other = is_purchase("event", purchases), is_other_event("event", purchases)
+
+    def users(condition: Column | None = None) -> Column:
+        user = F.col("user_id") if condition is None else F.when(condition, F.col("user_id"))
+        return F.hll_sketch_agg(user, F.lit(SKETCH_BITS))
+
+    return events.groupBy("page", utc_date("ts").alias("day")).agg(
+        F.count("*").alias("n_events"), F.sum(conditional_amount(buy, "price")).alias("revenue"),
+        users().alias("users"), users(buy).alias("buyers"), users(other).alias("visitors"))
+
+
+def merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
+    """Totals and estimated distinct counts per key, or of everything without keys."""
+    def estimate(name: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(name)), F.lit(0)).alias(name)
+
+    return sketches.groupBy(*keys).agg(
+        F.coalesce(F.sum("n_events"), F.lit(0)).alias("n_events"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        estimate("users"), estimate("buyers"), estimate("visitors"))

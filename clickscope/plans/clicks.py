@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from clickscope.functions.columns import conditional_amount, hour_start
 from clickscope.operators import cleaning, clickstream, sessions
+from clickscope.session import job_folder, source_folder
 from clickscope.sources import tables
 
 # ---------------------------------------------------------------------------
@@ -254,9 +255,7 @@ SELECT page, visitors, buyers, CASE WHEN visitors = 0 THEN NULL ELSE buyers::DOU
 
 def page_index_of_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event's page code and section from the page list."""
-    pages = tables.site_pages(spark, base_dir)
-    cleaning.code_values(pages, "page")  # size check before the broadcast
-    return clickstream.page_index(_events(spark, base_dir, ("page",)), pages)
+    return clickstream.page_index(_events(spark, base_dir, ("page",)), tables.site_pages(spark, base_dir))
 
 
 PAGE_INDEX_OF_EVENTS_SQL = "WITH" + EVENTS_CTE_SQL + """
@@ -540,41 +539,25 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def _sketch_totals(ev: DataFrame, amount, buy, other):
-    """Totals, the top page and the busiest hour from one pass.
-
-    One grouping-sets aggregate computes the per-page sketches, the
-    per-hour counts and the global totals together; its result has one row
-    per page, one per hour and one total, a size set by the page list and
-    the time span, not by the number of events."""
-    rsd = clickstream.SKETCH_RSD
-    cols = ev.select("page", hour_start("ts").alias("hour"), "user_id", amount.alias("amt"),
-                     buy.alias("buy"), other.alias("other"))
-    rows = (cols.groupingSets([["page"], ["hour"], []], "page", "hour")
-            .agg(F.grouping_id().alias("gid"), F.count("*").alias("n"), F.sum("amt").alias("rev"),
-                 F.approx_count_distinct("user_id", rsd).alias("u"),
-                 F.approx_count_distinct(F.when(F.col("buy"), F.col("user_id")), rsd).alias("b"),
-                 F.approx_count_distinct(F.when(F.col("other"), F.col("user_id")), rsd).alias("v"))
-            .collect())
-    total = next((r for r in rows if r["gid"] == 3), None)
-    totals = (total["n"], total["rev"], total["u"], total["b"], total["v"]) if total else (0, 0.0, 0, 0, 0)
-    pages = [(r["page"], r["u"]) for r in rows if r["gid"] == 1 and r["page"] is not None and r["u"] > 0]
-    hours = [(r["hour"], r["n"]) for r in rows if r["gid"] == 2 and r["hour"] is not None]
-    top = min(pages, key=lambda p: (-p[1], p[0])) if pages else None
-    busiest = min(hours, key=lambda h: (-h[1], h[0])) if hours else None
-    return totals, top, busiest
+def _sketch_totals(ev: DataFrame, purchases, path: str):
+    """Totals and the top page from sketches per page and day, which are stored."""
+    clickstream.traffic_sketches(ev, purchases).write.mode("overwrite").parquet(path)
+    sketches = ev.sparkSession.read.parquet(path)
+    totals = clickstream.merge_sketches(sketches).select("n_events", "revenue", "users", "buyers", "visitors").first()
+    pages = clickstream.merge_sketches(sketches.where("page IS NOT NULL"), "page").where("users > 0")
+    return totals, pages.orderBy(F.desc("users"), "page").select("page", "users").first()
 
 
 def summarize_events(events: DataFrame, exact: bool = True, gap_minutes: float = 30,
-                     purchases=(cleaning.PURCHASE,)) -> dict:
+                     purchases=(cleaning.PURCHASE,), sketch_path: str | None = None) -> dict:
     """The clickstream report as a dict of scalars.
 
     ``events`` holds one row per event with normalised page and event.  It is
     persisted while the few aggregate jobs run over it, so the deduplication
     shuffle happens once.  Counts, revenue, users, buyers and visitors come
     from one aggregate: exact counts through a per-user pre-aggregate (the
-    busiest visitor collapses map-side); with sketches, one grouping-sets
-    pass also yields the top page and the busiest hour."""
+    busiest visitor collapses map-side), or sketches per page and day, which
+    are stored under ``sketch_path`` (default: a new folder)."""
     ev = events.select("event_id", "user_id", "ts", "page", "event", "price").persist()
     buy = cleaning.is_purchase("event", purchases)
     other = cleaning.is_other_event("event", purchases)
@@ -588,9 +571,9 @@ def summarize_events(events: DataFrame, exact: bool = True, gap_minutes: float =
             t = per_user.agg(F.sum("n"), F.sum("r"), F.count("user_id"),
                              F.sum(F.when(known, F.col("b"))), F.sum(F.when(known, F.col("v")))).first()
             tp = clickstream.top_page(ev, exact).first()
-            bh = clickstream.busiest_hour(ev).first()
         else:
-            t, tp, bh = _sketch_totals(ev, amount, buy, other)
+            t, tp = _sketch_totals(ev, purchases, sketch_path or job_folder(ev.sparkSession, "traffic_sketches", fresh=True))
+        bh = clickstream.busiest_hour(ev).first()
         n_events, revenue, users, buyers, visitors = (t[0] or 0), (t[1] or 0.0), (t[2] or 0), (t[3] or 0), (t[4] or 0)
         sess = sessions.session_summary(ev.select("event_id", "user_id", "ts"), gap_minutes)
     finally:
@@ -620,7 +603,8 @@ def clickstream_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clickstream_summary_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """The one-row clickstream report with sketch distinct counts."""
-    return summary_frame(spark, summarize_events(_events(spark, base_dir), exact=False))
+    path = source_folder(spark, "traffic_sketches", base_dir)
+    return summary_frame(spark, summarize_events(_events(spark, base_dir), exact=False, sketch_path=path))
 
 
 CLICKSTREAM_SUMMARY_SQL = "WITH" + EVENTS_CTE_SQL + "," + sessions_cte_sql(1_800_000_000) + f""",

@@ -26,7 +26,7 @@ from clickscope.streaming import inbox as si
 
 # Bumped whenever a stream's state or output layout changes, so a new
 # layout never resumes from an old checkpoint.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def source_files(spark: SparkSession, path: str) -> set[tuple]:
@@ -87,15 +87,16 @@ def stream_click_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
                             "event_id bigint, page string, event string, reason string")
 
 
-def _update_log(spark: SparkSession, job: str, base_dir: str, updates: DataFrame, out_dir: str | None) -> str:
+def _update_log(spark: SparkSession, job: str, base_dir: str, updates: DataFrame, keys: list[str],
+                out_dir: str | None) -> str:
     out = out_dir or stream_folder(spark, job, table_path(base_dir, "click_events"))
-    sc.run_update_log(updates, f"{out}/updates", f"{out}/_checkpoint")
-    return f"{out}/updates"
+    sc.run_update_log(updates, f"{out}/log", f"{out}/_checkpoint", keys)
+    return f"{out}/log"
 
 
 def stream_event_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running count of distinct events per normalised event value."""
-    log = _update_log(spark, "event_counts", base_dir, sc.event_count_updates(_clicks(spark, base_dir)), out_dir)
+    log = _update_log(spark, "event_counts", base_dir, sc.event_count_updates(_clicks(spark, base_dir)), ["event"], out_dir)
     return sc.read_latest(spark, log, ["event"], ["n_events"], "event string, n_events bigint")
 
 
@@ -104,7 +105,8 @@ STREAM_EVENT_COUNTS_SQL = "WITH" + clicks.EVENTS_CTE_SQL + "\nSELECT event, coun
 
 def stream_hourly_volume(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tumbling one-hour event counts by event time, late rows included."""
-    log = _update_log(spark, "hourly_volume", base_dir, sc.hourly_volume_updates(_clicks(spark, base_dir)), out_dir)
+    log = _update_log(spark, "hourly_volume", base_dir, sc.hourly_volume_updates(_clicks(spark, base_dir)),
+                      ["window_start"], out_dir)
     return sc.read_latest(spark, log, ["window_start"], ["window_end", "n_events"],
                           "window_start timestamp, window_end timestamp, n_events bigint") \
              .select("window_start", "window_end", "n_events")
@@ -119,7 +121,7 @@ def stream_hourly_revenue(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Running purchases and revenue per event-time hour."""
     _, _, purchases = code_lists(spark, base_dir)
     log = _update_log(spark, "hourly_revenue", base_dir,
-                      sc.hourly_revenue_updates(_clicks(spark, base_dir), purchases), out_dir)
+                      sc.hourly_revenue_updates(_clicks(spark, base_dir), purchases), ["hour"], out_dir)
     return sc.read_latest(spark, log, ["hour"], ["n_purchases", "revenue"],
                           "hour timestamp, n_purchases bigint, revenue double")
 
@@ -133,13 +135,14 @@ def stream_unique_users_approx(spark: SparkSession, base_dir: str, out_dir: str
     """Running sketch estimates of distinct visitors and buyers."""
     _, _, purchases = code_lists(spark, base_dir)
     log = _update_log(spark, "unique_users", base_dir,
-                      sc.unique_users_updates(_clicks(spark, base_dir), purchases), out_dir)
+                      sc.unique_users_updates(_clicks(spark, base_dir), purchases), [], out_dir)
     return sc.read_latest(spark, log, [], ["approx_users", "approx_buyers"], "approx_users bigint, approx_buyers bigint")
 
 
 def stream_sessions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gap-based sessions (30 minutes) kept up to date as rows arrive."""
-    log = _update_log(spark, "sessions", base_dir, sc.session_granule_updates(_clicks(spark, base_dir)), out_dir)
+    log = _update_log(spark, "sessions", base_dir, sc.session_granule_updates(_clicks(spark, base_dir)),
+                      ["user_id", "granule"], out_dir)
     granules = sc.read_latest(spark, log, ["user_id", "granule"], ["first_ts", "last_ts", "n_events"],
                               "user_id bigint, granule bigint, first_ts timestamp, last_ts timestamp, n_events bigint")
     return sc.sessions_from_granules(granules)

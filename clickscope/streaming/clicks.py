@@ -16,6 +16,10 @@ Results.  Running aggregates are written in update mode through
 replaces its own output instead of adding to it.  ``read_latest`` then keeps
 the newest version of every key.  Together with the checkpoint this gives
 exactly-once results across stops and restarts.
+
+Snapshots.  After every ``COMPACT_EVERY`` batches the newest versions are written
+as a snapshot, and readers take the last complete one and the batches after it.
+What they read therefore does not grow with the age of the stream.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from clickscope.operators import cleaning, sessions
 from clickscope.sources.tables import CLICK_EVENTS_SCHEMA
 
 MAX_BATCH_BYTES = 16 << 30
+COMPACT_EVERY = 20
 
 
 def stream_files(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -51,12 +56,6 @@ def distinct_click_stream(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["event_id"])
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
 def run_to_end(writer, checkpoint: str) -> StreamingQuery:
     """Start with ``availableNow`` (all data present now, in as many
     micro-batches as the source limits ask for), wait, and return the query."""
@@ -65,22 +64,66 @@ def run_to_end(writer, checkpoint: str) -> StreamingQuery:
     return q
 
 
-def run_update_log(updates: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into a per-batch update log."""
-    return run_to_end(updates.writeStream.outputMode("update").foreachBatch(_batch_writer(table)), checkpoint)
+def run_update_log(updates: DataFrame, table: str, checkpoint: str, keys: Sequence[str],
+                   compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Run a streaming aggregate in update mode into a log of updates.
+
+    A batch that is replayed writes its updates, and its snapshot if it has
+    one, over those of the first try. A snapshot counts once it is complete;
+    until then readers go on with the one before, so a stop at any point loses
+    nothing."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/updates/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            _newest(_log(batch.sparkSession, table, batch_id, compact_every), keys).write.mode("overwrite") \
+                .parquet(f"{table}/snapshots/upto={batch_id}")
+
+    return run_to_end(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def _log(spark: SparkSession, table: str, last: int, compact_every: int) -> DataFrame:
+    """The updates up to a batch, those before the last snapshot by way of it.
+
+    Parts are named in turn, so the folders of older batches are not even listed."""
+    start = last - last % compact_every - 1
+    while start >= 0 and not _complete(spark, f"{table}/snapshots/upto={start}"):
+        start -= compact_every
+    parts = [(start, f"snapshots/upto={start}")] if start >= 0 else []
+    parts += [(i, f"updates/batch_id={i}") for i in range(max(start, -1) + 1, last + 1)]
+    log = None
+    for i, name in parts:
+        part = spark.read.parquet(f"{table}/{name}").withColumn("batch_id", F.lit(i))
+        log = part if log is None else log.unionByName(part)
+    return log
+
+
+def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rest = [c for c in log.columns if c not in (*keys, "batch_id")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("r")).where("r IS NOT NULL")
+    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in rest])
+
+
+def _last_batch(spark: SparkSession, table: str, compact_every: int) -> int:
+    """The number of the newest complete batch, or -1: snapshots are tried in turn, then the batches after the last."""
+    last = -1
+    while _complete(spark, f"{table}/snapshots/upto={last + compact_every}"):
+        last += compact_every
+    while _complete(spark, f"{table}/updates/batch_id={last + 1}"):
+        last += 1
+    return last
 
 
 def read_latest(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str],
-                schema: str) -> DataFrame:
-    """The newest version of each key in an update log."""
-    if not path_exists(spark, table):
+                schema: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """The newest version of each key in a log of updates."""
+    last = _last_batch(spark, table, compact_every)
+    if last < 0:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(table)
-    if not keys:
-        latest = log.agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
-        return latest.filter(F.col("r").isNotNull()).select("r.*")
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in columns])
+    return _newest(_log(spark, table, last, compact_every), keys).select(*keys, *columns)
 
 
 def read_appended(spark: SparkSession, table: str, columns: Sequence[str], schema: str) -> DataFrame:

@@ -113,3 +113,14 @@ def test_sketch_summary_matches_exact_on_small_input(spark):
     for k in ("n_events", "users", "revenue", "buyers", "visitors", "top_page", "top_page_users",
               "busiest_hour", "busiest_hour_events", "median_session_seconds"):
         assert a[k] == b[k], k
+
+
+def test_stored_sketches_merge_over_days(spark):
+    days = [frame(spark, [(d * 1000 + i, i + 50 * d, T0 + timedelta(days=d), "home" if i % 2 else "cart", "purchase" if i % 4 == 0 else "view", 1.0)
+                          for i in range(100)]) for d in range(3)]
+    parts = [clickstream.traffic_sketches(d) for d in days]
+    merged = clickstream.merge_sketches(parts[0].union(parts[1]).union(parts[2])).first()
+    assert (merged["n_events"], merged["revenue"]) == (300, 75.0)
+    assert merged["users"] == pytest.approx(200, rel=0.05) and merged["visitors"] == pytest.approx(175, rel=0.1)
+    pages = {r["page"]: r["users"] for r in clickstream.merge_sketches(parts[0], "page").collect()}
+    assert pages == {"home": 50, "cart": 50}

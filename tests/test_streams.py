@@ -58,7 +58,7 @@ def test_restart_over_arriving_files(spark, folder):
         pq.write_table(chunk, os.path.join(landing, f"clicks-{i:03d}.parquet"))
         sc.run_click_ingest(sc.read_click_stream(spark, landing), pages, events, purchases, out)
         sc.run_update_log(sc.session_granule_updates(sc.read_click_stream(spark, landing)),
-                          f"{out}/granules", f"{out}/_granule_checkpoint")
+                          f"{out}/granules", f"{out}/_granule_checkpoint", ["user_id", "granule"])
     clean = sc.read_appended(spark, f"{out}/clean", jobs.CLEAN_COLUMNS, "event_id bigint")
     assert_frame_matches_sql(clean, jobs.CLICK_LOG_INGEST_SQL, base)
     batches = {d for d in os.listdir(f"{out}/clean") if d.startswith("batch_id=")}
@@ -128,3 +128,27 @@ def test_inbox_stream_scoring(spark):
     assert len(first) == n and len({r["inbox_id"] for r in first}) == n
     again = streams.stream_inbox_scoring(spark, base, out).count()
     assert again == n
+
+
+def test_snapshots_bound_what_is_read(spark, tmp_path):
+    """Seven batches with a snapshot after every two; the run is stopped while it writes the third one."""
+    base, landing, table = sf_dir("odd"), tmp_path / "landing", str(tmp_path / "log")
+    landing.mkdir()
+    args = [table, str(tmp_path / "checkpoint"), ["event"], 2]
+    schema = "event string, n_events bigint"
+    chunks = _landing_chunks(base, 7)
+
+    def arrive(part):
+        for i in part:
+            pq.write_table(chunks[i], landing / f"clicks-{i}.parquet")
+        sc.run_update_log(sc.event_count_updates(sc.read_click_stream(spark, str(landing), 1)), *args)
+
+    arrive(range(6))
+    (tmp_path / "log" / "snapshots" / "upto=5" / "_SUCCESS").unlink()  # as if the writer had been stopped
+    assert sum(r["n_events"] for r in sc.read_latest(spark, table, ["event"], ["n_events"], schema, 2).collect()) \
+        == len({e for c in chunks[:6] for e in c.column("event_id").to_pylist()})
+    arrive([6])
+    latest = sc.read_latest(spark, table, ["event"], ["n_events"], schema, 2)
+    files = {f.split("/log/")[1].rsplit("/", 1)[0] for f in latest.inputFiles()}
+    assert files <= {"snapshots/upto=3", "updates/batch_id=4", "updates/batch_id=5", "updates/batch_id=6"}
+    assert_frame_matches_sql(latest, streams.STREAM_EVENT_COUNTS_SQL, base)
