@@ -8,6 +8,7 @@ merged pair by pair. Both work on all distinct words of a block at once.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 import tempfile
@@ -24,6 +25,8 @@ from clickscope.llm.text_blocks import Numbered, read_documents, text_blocks
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
+# Words of more bytes are merged one at a time.
+LONG_WORD = 400
 # A word counts as frequent in a block of texts from this share of its words on.
 FREQUENT_SHARE = 2e-5
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+"
@@ -54,6 +57,7 @@ class Vocabulary:
         self.last = np.array([ids[c + END] for c in chars], np.int64)
         pairs = [(ids[a] << 20 | ids[b], rank, ids[a + b]) for rank, (a, b) in enumerate(model["model"]["merges"])]
         self.pairs, self.ranks, self.merged = np.array(sorted(pairs), np.int64).T.copy()
+        self.known_pairs: dict[int, tuple[int, int]] = {}  # filled for the first long word
         self._word = regex.compile(WORD)
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -68,7 +72,10 @@ class Vocabulary:
             # Lower case goes by single characters: a final capital sigma is an ordinary one.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             # Python also splits at the four separators U+001C to U+001F, which are symbols here.
-            found += regex.split(r"\p{White_Space}+", plain) if any(c in plain for c in "\x1c\x1d\x1e\x1f") else plain.split()
+            if any(c in plain for c in "\x1c\x1d\x1e\x1f"):
+                found += filter(None, regex.split(r"\p{White_Space}+", plain))
+            else:
+                found += plain.split()
         return found
 
     def words(self, chunk: str) -> list[str]:
@@ -89,6 +96,9 @@ class Vocabulary:
         for i, word in enumerate(words):
             by_size.setdefault(len(word), []).append(i)
         none = len(self.pairs)
+        for size in [n for n in by_size if n > LONG_WORD]:
+            for i in by_size.pop(size):
+                out[i] = self._merge_long(words[i])
         for size, own in by_size.items():
             rows = np.array(own)
             data = np.frombuffer(b"".join(words[i] for i in own), np.uint8).reshape(-1, size)
@@ -122,6 +132,38 @@ class Vocabulary:
         return out
 
 
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """The same for one long word, with its pairs in a heap: the time grows little faster than the word."""
+        data = np.frombuffer(word, np.uint8)
+        ids = self.first[data]
+        ids[-1] = self.last[data[-1]]
+        ranks, _ = self._rank(ids[:-1], ids[1:])
+        heap = [(r, i) for i, r in enumerate(ranks.tolist()) if r < len(self.pairs)]
+        heapq.heapify(heap)
+        ids, end = ids.tolist(), len(data)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        if not self.known_pairs:
+            self.known_pairs.update(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+        known = self.known_pairs.get
+        while heap:
+            rank, at = heapq.heappop(heap)
+            right = after[at]
+            # Pairs of which a side has been merged since are out of date.
+            found = known(ids[at] << 20 | ids[right]) if ids[at] >= 0 and right < end else None
+            if found is None or found[0] != rank:
+                continue
+            ids[at], ids[right] = found[1], -1
+            after[at] = after[right]
+            if after[at] < end:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < end:
+                    new = known(ids[left] << 20 | ids[after[left]])
+                    if new is not None:
+                        heapq.heappush(heap, (new[0], left))
+        return np.array([i for i in ids if i >= 0], np.int64)
+
+
 def compile_lexicon(words: list[bytes], ids: list[np.ndarray]) -> bytes:
     """The minimal acyclic automaton of distinct words, with their ids, as one
     piece of memory.
