@@ -100,7 +100,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     share = F.when(F.col("_label") == 1, rows / max(sizes.get(1, 0), 1)).otherwise(rows / max(sizes.get(0, 0), 1))
     # At most about 2 * rows ids.
     chosen = F.broadcast(known.where(draw < share))
-    sample = sorted((r[0], r[1], r[2] or "") for r in docs.join(chosen, id_col).select(id_col, "_label", text_col).collect())
+    sample = sorted((r[0], r[1], r[2] or "") for r in docs.select(id_col, text_col).join(chosen, id_col).select(id_col, "_label", text_col).collect())
     return train([text for _, _, text in sample], np.array([label for _, label, _ in sample], int), 2)
 
 

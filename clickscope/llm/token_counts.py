@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from clickscope.llm.text_blocks import read_documents, text_blocks
 # The split pattern that the vocabulary was made with.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# White space of at least this many characters in a row; U+001C to U+001F are no white space here.
+LONG_BLANK = 10_000
+BLANKS = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_BLANK)
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -29,6 +33,31 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+class TokenEncoder:
+    """Token ids of whole texts.
+
+    The split pattern looks ahead from every white space, too deep for very
+    long runs of it. Such a run is cut out and encoded as the one piece that
+    the pattern makes of it: all but its last character, or all of it at the
+    end of the text."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        import tiktoken
+
+        self.split = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < LONG_BLANK:
+            return self.split.encode_ordinary(text)
+        ids, at = [], 0
+        for run in BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.split.encode_ordinary(text[at:run.start()]) + self.whole.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.split.encode_ordinary(text[at:])
+
+
 def attribute_tokens(data: bytes, token_bytes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of each section, and how many of them cross its boundaries.
 
@@ -68,9 +97,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", field
                         F.concat_ws("\n", *[F.coalesce(F.col(f), F.lit("")) for f in fields]).alias("text"))
 
     def count(batches):
-        import tiktoken
-
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = TokenEncoder(ranks.value)
         size_of = np.zeros(max(ranks.value.values()) + 1, np.int64)
         for token, rank in ranks.value.items():
             size_of[rank] = len(token)
@@ -87,7 +114,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", field
                             owner.append(k)
                             at += len(line) + 1
                     begin = np.array(starts, np.int64)
-                    tokens = np.array(encoding.encode_ordinary(text), np.int64)
+                    tokens = np.array(encoder.encode(text), np.int64)
                     n, crossing = np.zeros((2, len(starts)), np.int64)
                     if len(tokens):
                         # The last section may begin at the very end of the text and then has no characters.
