@@ -1,11 +1,9 @@
 """Passages that repeat across documents.
 
-A passage is a run of words, wherever it begins and ends. Every repeated run of
-``min_words`` words is found: of the shorter runs in it, the one with the
-smallest hash is the same in each copy, so the first pass looks for repeats
-among these alone. The second pass compares all runs of ``min_words`` words
-around them, and neighbouring repeats are joined. Only the earliest ranked
-occurrence stays.
+Texts are cut into sentences, and line ends cut too. Equal sentences have equal
+digests, which are grouped over all documents, and the earliest ranked
+occurrence stays. Neighbouring repeats are joined to passages, so that a
+passage is found inside a line as well as over several lines.
 """
 
 from __future__ import annotations
@@ -13,124 +11,96 @@ from __future__ import annotations
 import hashlib
 import re
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.text_blocks import materialize, mix, read_documents, text_blocks
+from clickscope.llm.text_blocks import materialize, read_documents, text_blocks
 
 MIN_WORDS = 20
-_WORD = re.compile(r"\S+")
+# A shorter sentence is equal by chance too often to tell anything alone.
+SENTENCE_WORDS = 8
+RUNS_PER_PARTITION = 4
+_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\s*\n\s*|\Z")
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+def sentences(text: str) -> list[tuple[int, int, int, bytes]]:
+    """Start, end, number of words and digest of each sentence.
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = found = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
-        return found
-
-    def of(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every run of ``size`` words."""
-    n = max(len(words) - size + 1, 0)
-    out = np.zeros(n, np.uint64)
-    for k in range(size):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + words[k:k + n]
-    return mix(out)
-
-
-def seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the runs of half the length that have the smallest
-    hash within some run of ``min_words`` words."""
-    size = (min_words + 1) // 2
-    if len(words) < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = run_hashes(words, size)
-    near = np.lib.stride_tricks.sliding_window_view(hashes, min_words - size + 1)
-    places = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    return places, hashes[places]
-
-
-def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
-    def cut(batches):
-        known = _WordHashes()
-        for batch in batches:
-            for part, texts in text_blocks(batch, "text"):
-                found = [seeds(known.of(text.lower().split()), min_words)[1] for text in texts]
-                at = np.repeat(np.arange(len(texts)), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(at)),
-                                                  pa.array(np.concatenate(found).view(np.int64))], names=["row", "seed"])
-
-    return docs.select("row", "text").mapInArrow(cut, "row long, seed long")
-
-
-def _runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """All runs of ``min_words`` words around the given seeds of each text."""
+    Sentences are equal if they are identical in lower case with single spaces.
+    The digest of one with fewer than ``SENTENCE_WORDS`` words covers what
+    stands before it too, back to the last longer one.
+    """
+    out, at, before = [], 0, b""
+    for end in _END.finditer(text):
+        piece = text[at:end.end()]
+        words = piece.lower().split()
+        if words:
+            plain = " ".join(words).encode("utf-8", "replace")
+            before = hashlib.blake2b(plain if len(words) >= SENTENCE_WORDS else before + plain, digest_size=16).digest()
+            out.append((at + len(piece) - len(piece.lstrip()), at + len(piece.rstrip()), len(words), before))
+        at = end.end()
+    return out
+
+
+def _sentences(docs: DataFrame) -> DataFrame:
+    """A row for every sentence of the documents, numbered within its text."""
     def cut(batches):
-        known = _WordHashes()
         for batch in batches:
             for part, texts in text_blocks(batch, "text"):
-                for i, (text, listed) in enumerate(zip(texts, part.column("seeds"))):
-                    spans = np.array([m.span() for m in _WORD.finditer(text)], np.int32).reshape(-1, 2)
-                    words = known.of([text[a:b].lower() for a, b in spans.tolist()])
-                    places, hashes = seeds(words, min_words)
-                    places = places[np.isin(hashes.view(np.int64), listed.values.to_numpy())]
-                    runs = np.unique(places[:, None] - np.arange(min_words // 2 + 1))
-                    runs = runs[(runs >= 0) & (runs <= len(words) - min_words)]
-                    own = part.slice(i, 1).select(["row", "id", "rank"]).take(pa.array(np.zeros(len(runs), np.int64)))
+                found = [(i, k, *s) for i, text in enumerate(texts) for k, s in enumerate(sentences(text))]
+                if found:
+                    of, at, start, end, words, digest = zip(*found)
                     yield pa.RecordBatch.from_arrays(
-                        [*own.columns, pa.array(runs.astype(np.int32)), pa.array(spans[runs, 0]),
-                         pa.array(spans[runs + min_words - 1, 1]),
-                         pa.array(run_hashes(words, min_words)[runs].view(np.int64))],
-                        names=["row", "id", "rank", "at", "start", "end", "digest"])
+                        [*part.select(["row", "id", "rank"]).take(pa.array(of)).columns,
+                         *[pa.array(c, pa.int32()) for c in (at, start, end, words)], pa.array(digest, pa.binary())],
+                        names=["row", "id", "rank", "at", "start", "end", "words", "digest"])
 
     kinds = dict(docs.dtypes)
-    return docs.mapInArrow(cut, f"row long, id {kinds['id']}, rank {kinds['rank']}, at int, start int, end int, digest long")
+    return docs.mapInArrow(cut, f"row long, id {kinds['id']}, rank {kinds['rank']}, at int, start int, end int, words int, "
+                                "digest binary")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank_col: str | None = None,
                       min_words: int = MIN_WORDS) -> DataFrame:
     """Every occurrence of a repeated passage but the earliest.
 
-    A passage is a run of ``min_words`` words or more, within a line or over
-    several. Passages are equal if they are identical in lower case with single
-    spaces. The earliest is the one with the smallest ``rank_col`` (the id if
-    none is given), then the smallest id, then the first in its document; nulls
-    come first. It can itself be repeated in part from an earlier one. Null and
-    empty texts have no passages, and a row that repeats an id and a text has
-    those of the first one. Returns the id, ``start`` and ``end`` (code points
-    in the original text) and ``words`` of the passage to remove, and
-    ``keep_id``, ``keep_start`` and ``keep_end`` of the one that stays. Passages
-    of one document that stay in different places can overlap.
+    A passage is a run of sentences, ``min_words`` words or more in all, each
+    of which stands in an earlier place too; see ``sentences`` for when they are
+    equal. The earliest place is the one with the smallest ``rank_col`` (the id
+    if none is given), then the smallest id, then the first in its document;
+    nulls come first. Words of a sentence that is repeated only in part stay.
+    Null and empty texts have no passages, and a row that repeats an id and a
+    text has those of the first one. Returns the id, ``start`` and ``end`` (code
+    points in the original text) and ``words`` of the passage to remove, and
+    ``keep_id``, ``keep_start`` and ``keep_end`` of the one that stays. A passage
+    whose sentences stay in different places gives a row for each of these.
     """
     plain = docs.select(F.col(id_col).alias("id"), F.col(rank_col or id_col).alias("rank"), F.col(text_col).alias("text"))
-    plain = plain.withColumn("row", F.xxhash64("id", "rank", "text"))
-    found = materialize(_seeds(plain, min_words), "passage_seeds")
-    repeated = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
-    inner = found.join(repeated, "seed").groupBy("row").agg(F.collect_set("seed").alias("seeds"))
-    runs = materialize(_runs(plain.join(inner, "row"), min_words), "passages")
-    first = (runs.groupBy("digest").agg(F.min(F.struct("rank", "id", "start", "end", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").drop("n"))
-    # A run that overlaps its own first occurrence is part of what stays.
-    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("start") < F.col("first.end"))
-    moved = F.col("at") - F.col("first.at")
-    order = Window.partitionBy("row", "keep_id", "moved").orderBy("at")
-    return (runs.join(first, "digest").where(~same)
-            .select("row", "id", "at", "start", "end", F.col("first.id").alias("keep_id"), moved.alias("moved"),
-                    F.col("first.start").alias("keep_start"), F.col("first.end").alias("keep_end"))
-            .withColumn("piece", F.col("at") - F.dense_rank().over(order))
-            .groupBy("row", "id", "keep_id", "moved", "piece")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 (F.max("at") - F.min("at") + min_words).alias("words"),
-                 F.min("keep_start").alias("keep_start"), F.max("keep_end").alias("keep_end"))
-            .select(F.col("id").alias(id_col), "start", "end", "words", "keep_id", "keep_start", "keep_end"))
+    found = materialize(_sentences(plain.withColumn("row", F.xxhash64("id", "rank", "text"))), "sentences")
+    repeated = materialize(
+        found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rank", "id", "start", "end", "at", "row")).alias("first"))
+        .where("n > 1"), "repeated_sentences")
+    # Sentences with more rows than a task should get are few; they are sent to the rows instead.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = (repeated.agg(F.sum("n")).first()[0] or 0) // (RUNS_PER_PARTITION * partitions) + 1
+    frequent = F.broadcast(repeated.where(F.col("n") > most))
+    copies = (found.join(frequent, "digest")
+              .union(found.join(frequent.select("digest"), "digest", "left_anti").join(repeated.where(F.col("n") <= most), "digest"))
+              .where(~((F.col("row") == F.col("first.row")) & (F.col("at") == F.col("first.at"))))
+              .select("row", "id", "at", "start", "end", "words", "first", (F.col("at") - F.col("first.at")).alias("moved"))
+              .dropDuplicates(["row", "at"]))
+    text = Window.partitionBy("row")
+    place = Window.partitionBy("row", "first.row", "moved").orderBy("at")
+    return (copies.withColumn("passage", F.col("at") - F.row_number().over(text.orderBy("at")))
+            .withColumn("all_words", F.sum("words").over(Window.partitionBy("row", "passage")))
+            .where(F.col("all_words") >= min_words)
+            .withColumn("piece", F.col("at") - F.row_number().over(place))
+            .groupBy("row", "id", "first.row", "first.id", "moved", "piece")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
+                 F.min("first.start").alias("keep_start"), F.max("first.end").alias("keep_end"))
+            .toDF("row", id_col, "first_row", "keep_id", "moved", "piece", "start", "end", "words", "keep_start", "keep_end")
+            .select(id_col, "start", "end", "words", "keep_id", "keep_start", "keep_end"))
 
 
 def remove_passages(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

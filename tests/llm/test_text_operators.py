@@ -148,19 +148,42 @@ def test_passages_are_removed_once(spark):
 
 
 def test_passages_are_found_inside_and_across_lines(spark):
-    passage, own = words(40, 1), [" ".join(words(30, 10 + i)) for i in range(6)]
-    across = "\n".join(" ".join(passage[i:i + 8]) for i in range(0, 40, 8))
+    passage = [" ".join(words(12, i)) + "." for i in range(4)]
+    own = [" ".join(words(30, 10 + i)) + "." for i in range(6)]
+    across = "\n".join(passage)
     docs = frame(spark, [(0, f"{own[0]} {' '.join(passage)} {own[1]}"), (1, f"{own[2]}\n{across}\n{own[3]}"),
-                         (2, f"{own[4]} {' '.join(passage[5:25])} {own[5]}"), (3, " ".join(passage[:19])), (4, "again " * 100)])
+                         (2, f"{own[4]} {' '.join(passage[1:3])} {own[5]}"), (3, passage[0]), (4, (passage[0] + " ") * 9)])
     spans = passages.repeated_passages(docs)
     got = {r["doc_id"]: r for r in spans.where("doc_id < 4").collect()}
-    assert {i: (r["words"], r["keep_id"]) for i, r in got.items()} == {1: (40, 0), 2: (20, 0)}
+    assert {i: (r["words"], r["keep_id"]) for i, r in got.items()} == {1: (48, 0), 2: (24, 0)}
     rest = {r["doc_id"]: r["text"] for r in passages.remove_passages(docs, spans).collect()}
-    assert len(rest[4].split()) == 20 and rest[2].split() == f"{own[4]} {own[5]}".split()
+    assert rest[4].split() == [] and rest[2].split() == f"{own[4]} {own[5]}".split()
     assert (got[1]["start"], got[1]["end"]) == (len(own[2]) + 1, len(own[2]) + 1 + len(across))
     assert got[1]["keep_start"] == len(own[0]) + 1
 
 
+def test_passages_match_a_plain_search(spark):
+    """Random documents of common, rare and short sentences, with repeated rows."""
+    rng = random.Random(3)
+    known = [" ".join(words(rng.choice((3, 9, 15)), i)) + "." for i in range(60)]
+    rows = [(i, " ".join(rng.choices(known, k=rng.randint(0, 12)))) for i in range(80)]
+    seen, expected = set(), set()
+    for i, text in rows:
+        run = []
+        for start, end, n, digest in [*passages.sentences(text), (0, 0, 0, None)]:
+            if digest in seen:
+                run.append((start, end, n))
+            else:
+                if sum(r[2] for r in run) >= passages.MIN_WORDS:
+                    expected |= {(i, c) for a, b, _ in run for c in range(a, b) if text[c] != " "}
+                run = []
+                seen |= {digest} - {None}
+    found = passages.repeated_passages(frame(spark, rows + rows[:5])).collect()
+    texts = dict(rows)
+    assert {(r["doc_id"], c) for r in found for c in range(r["start"], r["end"]) if texts[r["doc_id"]][c] != " "} == expected
+    assert expected and all(r["keep_id"] <= r["doc_id"] for r in found)
+
+
 def test_similar_lines_form_groups(spark):
     line = "Copyright %d by the made up company for testing, all rights to these words are reserved"
     rows = [(i, f"{' '.join(words(12, i))}\n{line % (2000 + i)}") for i in range(30)]
