@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from clickscope.llm.text_blocks import mix, materialize, read_documents, shingle_counts, shingles, text_blocks
+from clickscope.llm.text_blocks import keep_rows, mix, materialize, read_documents, shingle_counts, shingles, text_blocks
 
 CONTAINMENT = 0.8
 HASHES = 32
@@ -133,9 +133,14 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold none of the items."""
-    held = contained_items(docs, items, id_col, text_col).select(id_col).distinct()
-    return docs.join(held, id_col, "left_anti").select(docs.columns)
+    """The rows whose text holds none of the items, with all columns.
+
+    Ids do not matter: repeated rows and null ids are judged by their text, and
+    rows with a null or empty text stay.
+    """
+    key = F.sha2(F.col(text_col), 256)
+    held = contained_items(docs.select(key.alias("key"), F.col(text_col).alias("text")), items, "key", "text")
+    return keep_rows(docs, key, held.select("key").distinct(), held.select("key").limit(0))
 
 
 def benchmark_items_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.text_blocks import materialize, read_documents
+from clickscope.llm.text_blocks import keep_rows, materialize, read_documents
 
 # Deleted before texts are compared: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -63,9 +63,17 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those whose text another one already has."""
-    extra = exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(extra, id_col, "left_anti").select(docs.columns)
+    """One row of those with the same text, with all columns.
+
+    See ``exact_copies`` for which one stays. An id with several texts counts
+    for each of them, null ids are ids like others, and of rows that repeat
+    both the id and the text any one stays.
+    """
+    found = exact_copies(docs, id_col, text_col).select(F.struct(F.col(id_col).alias("id"), "text_sha256").alias("key"), "kept")
+    repeated = found.where("kept").groupBy("key").count().where("count > 1").select("key")
+    body = F.translate(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, "")
+    key = F.struct(F.col(id_col).alias("id"), F.sha2(body, 256).alias("text_sha256"))
+    return keep_rows(docs, key, found.where("NOT kept").select("key"), repeated)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

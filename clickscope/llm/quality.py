@@ -104,6 +104,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return train([text for _, _, text in sample], np.array([label for _, label, _ in sample], int), 2)
 
 
+def _scores(texts: list[str], lead: np.ndarray) -> np.ndarray:
+    grams, begin = subwords(texts)
+    return 1 / (1 + np.exp(-np.add.reduceat(lead[grams], begin[:-1], dtype=np.float64) / np.diff(begin)))
+
+
 def quality_scores(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``score``, the chance of label 1, for every document's whole text.
 
@@ -117,10 +122,7 @@ def quality_scores(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", t
     def score(batches):
         for batch in batches:
             for part, texts in text_blocks(batch, "text"):
-                grams, begin = subwords(texts)
-                mean = np.add.reduceat(lead.value[grams], begin[:-1], dtype=np.float64) / np.diff(begin)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(1 / (1 + np.exp(-mean)))],
-                                                 names=["id", "score"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(_scores(texts, lead.value))], names=["id", "score"])
 
     return (plain.mapInArrow(score, f"id {dict(plain.dtypes)['id']}, score double").withColumnRenamed("id", id_col))
 
@@ -131,10 +133,20 @@ def held_out(id_col: str = "doc_id"):
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score at least ``threshold``."""
+    """The rows whose text scores at least ``threshold``, with all columns.
+
+    Each row is judged by its text alone, so repeated and null ids do not
+    matter. See ``quality_scores`` for null and empty texts.
+    """
     model = train_quality(docs, labels.where(~held_out()))
-    rejected = quality_scores(docs, model).where(F.col("score") < threshold).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    lead = docs.sparkSession.sparkContext.broadcast((model[:, 1] - model[:, 0]).astype(np.float32))
+
+    def keep(batches):
+        for batch in batches:
+            for part, texts in text_blocks(batch, "text"):
+                yield part.filter(pa.array(_scores(texts, lead.value) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

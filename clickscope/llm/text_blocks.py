@@ -10,7 +10,8 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscope.session import job_folder
 from clickscope.sources.tables import table_path
@@ -41,6 +42,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_rows(docs: DataFrame, key: Column, extra: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows whose key is not in ``extra``, and only one of those that share
+    a key in ``repeated``. Both tables have the column ``key``; columns of
+    ``docs`` may have any names."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(extra, "key", "left_anti")
+    if not repeated.isEmpty():
+        rows = (rows.join(repeated, "key", "left_anti")
+                .union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])))
+    return rows.select("row.*")
+
+
 def text_blocks(batch: pa.RecordBatch, column: str,
                 block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Consecutive slices of a batch with their texts (null: empty), each of
