@@ -4,12 +4,14 @@ Pages of one host share a template. Every element of a page is known by its
 path of tags and classes, and elements that occur equally often on each of the
 host's pages form an equivalence class. The class that every page has once is
 the host's template; its elements are nested by their paths. What remains are
-the slots between them, and the innermost template element that holds all of
-the running text, headline and lead included, is the slot of the article.
+the slots between them. Text that most of the host's pages have in the same
+place belongs to the template too, and the innermost template element that
+holds all other running text is the slot of the article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.text_blocks import materialize, read_documents, text_blocks
 
+# Pages that must share a text before it can belong to the template.
+TEMPLATE_PAGES = 3
 # Elements that can be part of a template, and those of them that never hold running text.
 FRAMES = {"html", "body", "head", "div", "main", "article", "section", "table", "tbody", "tr", "td", "center",
           "nav", "header", "footer", "aside", "form", "menu", "dialog", "title", "address"}
@@ -94,44 +98,58 @@ def text_of(page: str, element: str) -> str:
     return "\n".join(b for b in blocks if b)
 
 
-def _elements(pages: DataFrame) -> DataFrame:
-    """For each host and path a print of its occurrences by page, and the
-    characters of running text inside, summed over blocks of pages."""
+def _parts(pages: DataFrame) -> DataFrame:
+    """What the pages of each host are made of: for each path of an element a
+    print of its occurrences by page and their number ``n`` (``piece`` is null),
+    and for each piece of running text its path and the number of pages."""
     def describe(batches):
         for batch in batches:
             for part, texts in text_blocks(batch, "html"):
-                found: dict[tuple[str, str], list[int]] = {}
+                found: dict[tuple[str, str, bytes | None], list[int]] = {}
                 for host, key, page in zip(part.column("host").to_pylist(), part.column("key").to_pylist(), texts):
-                    times, chars = {"": 1}, {"": 0}
+                    times: dict[tuple[str, bytes | None], int] = {("", None): 1}
                     for kind, path, text, aside in pieces(page):
                         if kind == "open" and not aside:
-                            times[path] = times.get(path, 0) + 1
-                        elif kind == "text" and not aside:
-                            chars[path] = chars.get(path, 0) + len(text.strip())
-                    for path, n in times.items():
-                        own = found.setdefault((host, path), [0, 0, 0])
+                            times[path, None] = times.get((path, None), 0) + 1
+                        elif kind == "text" and not aside and text.strip():
+                            plain = " ".join(text.split()).encode("utf-8", "replace")
+                            times[path, hashlib.blake2b(plain, digest_size=8).digest()] = 1
+                    for (path, piece), n in times.items():
+                        own = found.setdefault((host, path, piece), [0, 0])
                         own[0] += zlib.crc32(f"{key} {n}".encode())
-                        own[1] += sum(c for p, c in chars.items() if inside(p, path))
-                        own[2] += n
+                        own[1] += n
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([h for h, _ in found]), pa.array([p for _, p in found]),
-                     *[pa.array([v[k] for v in found.values()], pa.int64()) for k in range(3)]],
-                    names=["host", "path", "print", "chars", "times"])
+                    [pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.string()),
+                     pa.array([k[2] for k in found], pa.binary()), *[pa.array([v[k] for v in found.values()], pa.int64()) for k in range(2)]],
+                    names=["host", "path", "piece", "print", "n"])
 
-    return (pages.mapInArrow(describe, "host string, path string, print long, chars long, times long")
-            .groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("print", "chars", "times")]))
+    return (pages.mapInArrow(describe, "host string, path string, piece binary, print long, n long")
+            .groupBy("host", "path", "piece").agg(F.sum("print").alias("print"), F.sum("n").alias("n")))
 
 
 def article_elements(pages: DataFrame) -> DataFrame:
     """The number of each host's ``pages`` and the path of its article
-    ``element``, from pages with the columns ``host``, ``key`` and ``html``."""
-    elements = _elements(pages)
-    whole = elements.where("path = ''").select("host", F.col("print").alias("every_page"), F.col("chars").alias("all_chars"),
-                                               F.col("times").alias("pages"))
-    return (elements.join(whole, "host")
-            .where((F.col("print") == F.col("every_page")) & (F.col("chars") == F.col("all_chars")))
-            .groupBy("host").agg(F.first("pages").alias("pages"),
-                                 F.max(F.struct(F.size(F.split("path", "/")), "path"))["path"].alias("element")))
+    ``element``, from pages with the columns ``host``, ``key`` and ``html``.
+
+    Text that ``TEMPLATE_PAGES`` or more pages of a host have, and more than
+    half of them, belongs to the template. The element is the innermost one of
+    the template with all other text in it; if there is none, with all text.
+    """
+    parts = materialize(_parts(pages), "page_parts")
+    whole = parts.where("path = '' AND piece IS NULL").select("host", F.col("print").alias("every_page"), F.col("n").alias("pages"))
+    template = (parts.where("piece IS NULL").join(whole, "host").where("print = every_page").select("host", F.col("path").alias("element")))
+    text = parts.where("piece IS NOT NULL")
+    repeated = (text.where(F.col("n") >= TEMPLATE_PAGES).join(whole, "host").where("2 * n > pages")
+                .select("host", "path", "piece", F.lit(True).alias("repeated")))
+    places = (text.join(repeated, ["host", "path", "piece"], "left").groupBy("host", "path")
+              .agg(F.max(F.col("repeated").isNull()).alias("varies")))
+    varied = places.groupBy("host").agg(F.max("varies").alias("any"), F.count_if("varies").alias("some"), F.count(F.lit(1)).alias("all"))
+    places = places.join(varied, "host").where("varies OR NOT any")
+    within = (F.col("path") == F.col("element")) | F.col("path").startswith(F.concat("element", F.lit("/")))
+    best = (template.join(places, "host").where(within).groupBy("host", "element")
+            .agg(F.count(F.lit(1)).alias("inside"), F.first(F.when(F.col("any"), F.col("some")).otherwise(F.col("all"))).alias("wanted"))
+            .where("inside = wanted").groupBy("host").agg(F.max(F.struct(F.length("element"), "element"))["element"].alias("element")))
+    return whole.join(best, "host", "left").select("host", "pages", F.coalesce("element", F.lit("")).alias("element"))
 
 
 def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
