@@ -17,7 +17,7 @@ from clickscope.session import job_folder
 from clickscope.sources.tables import table_path
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 # Bytes of a word: ASCII letters and digits, and every byte of a longer UTF-8 character.
 _WORD_BYTE = np.zeros(256, bool)
@@ -95,7 +95,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
     edges = np.flatnonzero(np.diff(_WORD_BYTE[data], prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     np.cumsum((data + np.uint64(1)) * up[:len(data)], out=sums[1:])
