@@ -21,6 +21,7 @@ from clickscope.plans.jobs import CLEAN_COLUMNS
 from clickscope.operators.text import SentimentModel
 from clickscope.session import job_folder
 from clickscope.sources.tables import table_path
+from clickscope.streaming import carts
 from clickscope.streaming import clicks as sc
 from clickscope.streaming import inbox as si
 
@@ -152,6 +153,31 @@ STREAM_SESSIONS_SQL = "WITH" + clicks.EVENTS_CTE_SQL + "," + clicks.sessions_cte
 SELECT user_id, start_ts, end_ts, n_events FROM ss"""
 
 
+def stream_abandoned_carts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carts that visitors filled but did not buy within a day, so that the
+    shop can send a reminder; late rows correct earlier reports."""
+    out = out_dir or stream_folder(spark, "abandoned_carts", table_path(base_dir, "click_events"))
+    carts.run_cart_events(_clicks(spark, base_dir), out)
+    events = sc.read_appended(spark, f"{out}/events", ["event_id", "user_id", "ts", "event", "price"],
+                              "event_id bigint, user_id bigint, ts timestamp, event string, price double")
+    return carts.abandoned_carts(events, sc.read_appended(spark, f"{out}/clock", ["latest"], "latest timestamp"))
+
+
+STREAM_ABANDONED_CARTS_SQL = "WITH" + clicks.EVENTS_CTE_SQL + """,
+ce AS (SELECT user_id, ts, event_id, event, price, epoch_us(ts) AS us,
+              lag(epoch_us(ts)) OVER w AS before, lead(epoch_us(ts)) OVER w AS after
+       FROM ev WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event IN ('add_to_cart', 'purchase')
+       WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+pt AS (SELECT *, sum(CASE WHEN event = 'purchase' OR us - before > 86400000000 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS part FROM ce),
+ct AS (SELECT user_id, min(ts) AS started_at, max(ts) AS last_added_at, count(*) AS n_added,
+              arg_max(price, (us, event_id)) FILTER (price > 0) AS cart_value, arg_max(after, (us, event_id)) AS next_us,
+              bool_or(after IS NULL) AS is_last
+       FROM pt WHERE event = 'add_to_cart' GROUP BY user_id, part)
+SELECT user_id, started_at, last_added_at, n_added, cart_value FROM ct
+WHERE CASE WHEN is_last THEN (SELECT max(epoch_us(ts)) FROM ev) ELSE next_us END - epoch_us(last_added_at) > 86400000000"""
+
+
 def stream_hourly_volume_watermarked(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                      lateness: str = "1 hour") -> DataFrame:
     """Hourly counts by event time with a watermark: an hour is emitted once
