@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import MICROS_PER_SECOND
+from clickscope.functions.partitions import deal
 
 DEFAULT_GAP_MINUTES = 30
 DEFAULT_BUCKET_MINUTES = None  # sized per user, see bucket_widths
@@ -59,6 +60,7 @@ def in_time_buckets(events: DataFrame, bucket_minutes: float | None = DEFAULT_BU
     """Rows with a user and a time, dealt to tasks by user and time bucket
     (``_bucket``), with the time in microseconds as ``_us``."""
     known = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    n_rows = known.count()
     if bucket_minutes:
         known = known.withColumn("_width", F.lit(_micros(bucket_minutes)))
     else:
@@ -66,7 +68,7 @@ def in_time_buckets(events: DataFrame, bucket_minutes: float | None = DEFAULT_BU
     us = F.unix_micros("ts")
     width = F.col("_width")
     bucket = F.coalesce(((us - F.pmod(us, width)) / width).cast("long"), F.lit(0).cast("long"))
-    return known.withColumn("_us", us).withColumn("_bucket", bucket).drop("_width").repartition("user_id", "_bucket")
+    return deal(known.withColumn("_us", us).withColumn("_bucket", bucket).drop("_width"), "user_id", "_bucket", n_rows=n_rows)
 
 
 def annotate_sessions(events: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES,
