@@ -10,6 +10,7 @@ from clickscope.sources.tables import SCHEMAS
 N_CLICKS, ROWS_PER_TASK = 20_000, 500
 CLICK_QUERIES = [
     clicks.session_durations,
+    clicks.session_length_distribution,
 ]
 
 
