@@ -11,6 +11,7 @@ N_CLICKS, ROWS_PER_TASK = 20_000, 500
 CLICK_QUERIES = [
     clicks.session_durations,
     clicks.session_length_distribution,
+    clicks.session_lengths,
 ]
 
 
