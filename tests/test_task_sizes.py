@@ -12,6 +12,7 @@ CLICK_QUERIES = [
     clicks.session_durations,
     clicks.session_length_distribution,
     clicks.session_lengths,
+    clicks.session_summary,
 ]
 
 
