@@ -13,6 +13,7 @@ CLICK_QUERIES = [
     clicks.session_length_distribution,
     clicks.session_lengths,
     clicks.session_summary,
+    clicks.session_summary_daily_gap,
 ]
 
 
