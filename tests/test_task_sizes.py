@@ -14,6 +14,7 @@ CLICK_QUERIES = [
     clicks.session_lengths,
     clicks.session_summary,
     clicks.session_summary_daily_gap,
+    clicks.sessionize,
 ]
 
 
