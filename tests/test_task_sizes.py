@@ -15,6 +15,7 @@ CLICK_QUERIES = [
     clicks.session_summary,
     clicks.session_summary_daily_gap,
     clicks.sessionize,
+    clicks.user_session_profile,
 ]
 
 
