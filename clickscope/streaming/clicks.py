@@ -147,7 +147,8 @@ def run_click_ingest(stream: DataFrame, pages, events, purchases, out_dir: str)
     """Deduplicate, validate and append clean rows to ``<out>/clean`` and
     invalid rows with their reason to ``<out>/quarantine``, one folder per
     micro-batch in each."""
-    deduped = distinct_click_stream(stream)
+    # Only what is written travels: web addresses and user agents are most of a row.
+    deduped = distinct_click_stream(stream.select("event_id", "user_id", "ts", "page", "event", "price", "received_at"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

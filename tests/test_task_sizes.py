@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickscope.functions import partitions
-from clickscope.plans import clicks
+from clickscope.plans import clicks, streams
 from clickscope.sources.tables import SCHEMAS
+from clickscope.streaming import clicks as stream_clicks
 
 N_CLICKS, ROWS_PER_TASK = 20_000, 500
 CLICK_QUERIES = [
@@ -47,3 +48,10 @@ def task_counts(monkeypatch):
 def test_clicks_are_dealt_to_as_many_tasks_as_they_need(spark, shop, task_counts, query):
     query(spark, shop)
     assert max(task_counts) == N_CLICKS // ROWS_PER_TASK
+
+
+def test_only_written_columns_are_shuffled(spark, shop, tmp_path, monkeypatch):
+    seen, distinct = [], stream_clicks.distinct_click_stream
+    monkeypatch.setattr(stream_clicks, "distinct_click_stream", lambda s: seen.append(s.columns) or distinct(s))
+    assert streams.stream_click_quarantine(spark, shop, str(tmp_path)).count() == 0
+    assert [set(c) & {"url", "user_agent"} for c in seen] == [set()]
