@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickscope.functions import partitions
-from clickscope.plans import clicks, streams
+from clickscope.operators import text
+from clickscope.plans import clicks, reviews, streams
 from clickscope.sources.tables import SCHEMAS
 from clickscope.streaming import clicks as stream_clicks
 
@@ -50,6 +51,12 @@ def test_clicks_are_dealt_to_as_many_tasks_as_they_need(spark, shop, task_counts
     assert max(task_counts) == N_CLICKS // ROWS_PER_TASK
 
 
+def test_reviews_are_dealt_to_as_many_tasks_as_they_need(spark, shop, task_counts, monkeypatch):
+    monkeypatch.setattr(text, "REVIEWS_PER_TASK", 100)
+    reviews.review_tfidf(spark, shop)
+    assert max(task_counts) == 20
+
+
 def test_only_written_columns_are_shuffled(spark, shop, tmp_path, monkeypatch):
     seen, distinct = [], stream_clicks.distinct_click_stream
     monkeypatch.setattr(stream_clicks, "distinct_click_stream", lambda s: seen.append(s.columns) or distinct(s))
