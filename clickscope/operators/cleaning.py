@@ -3,8 +3,8 @@ validation against the code lists, and late arrivals.
 
 A redelivered event repeats its row exactly, so one row per ``event_id`` is
 the whole of deduplication.  It is a hash aggregate over the few projected
-columns: copies combine map-side and the shuffle is keyed by the event id,
-which is uniform, so the busiest visitor does not skew it.  Distinct-user
+columns, after a shuffle keyed by the event id, which is uniform, so the
+busiest visitor does not skew it.  Distinct-user
 counts do not need it at all (a copy adds no new user), and the metric
 operators only deduplicate where a count or sum would otherwise double.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import normalise_name, seconds_between
+from clickscope.functions.partitions import deal
 
 PURCHASE = "purchase"
 
@@ -39,8 +40,9 @@ def distinct_events(clicks: DataFrame) -> DataFrame:
 
     Copies are identical, so a plain ``distinct`` over the projected columns
     is exact; unlike ``dropDuplicates`` on the key it stays a hash aggregate
-    (no sort) and combines copies map-side."""
-    return clicks.distinct()
+    (no sort).  Copies are few, so rows are dealt by id first: combining them
+    before that would keep nearly every row of a file split in memory."""
+    return deal(clicks, "event_id").distinct()
 
 
 def normalised_clicks(raw: DataFrame, columns: Sequence[str] = ("user_id", "ts", "page", "event", "price"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickscope.functions import partitions
-from clickscope.operators import text
+from clickscope.operators import cleaning, text
 from clickscope.plans import clicks, reviews, streams
 from clickscope.sources.tables import SCHEMAS
 from clickscope.streaming import clicks as stream_clicks
@@ -18,6 +18,7 @@ CLICK_QUERIES = [
     clicks.session_summary_daily_gap,
     clicks.sessionize,
     clicks.user_session_profile,
+    clicks.dedup_click_events,
 ]
 
 
@@ -51,6 +52,14 @@ def test_clicks_are_dealt_to_as_many_tasks_as_they_need(spark, shop, task_counts
     assert max(task_counts) == N_CLICKS // ROWS_PER_TASK
 
 
+def test_copies_are_removed_in_small_tasks(spark, task_counts):
+    events = spark.range(N_CLICKS).withColumnRenamed("id", "event_id")
+    kept = cleaning.distinct_events(events.union(events))
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == N_CLICKS
+    assert max(sizes) < 2 * ROWS_PER_TASK
+
+
 def test_reviews_are_dealt_to_as_many_tasks_as_they_need(spark, shop, task_counts, monkeypatch):
     monkeypatch.setattr(text, "REVIEWS_PER_TASK", 100)
     reviews.review_tfidf(spark, shop)
