@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions import partitions
 from clickscope.operators import cleaning, text
-from clickscope.plans import clicks, reviews, streams
+from clickscope.plans import clicks, generated, reviews, streams
 from clickscope.sources.tables import SCHEMAS
 from clickscope.streaming import clicks as stream_clicks
 
@@ -19,6 +19,7 @@ CLICK_QUERIES = [
     clicks.sessionize,
     clicks.user_session_profile,
     clicks.dedup_click_events,
+    generated.random_clickstream_report,
 ]
 
 
