@@ -20,6 +20,7 @@ CLICK_QUERIES = [
     clicks.user_session_profile,
     clicks.dedup_click_events,
     generated.random_clickstream_report,
+    clicks.session_starts,
 ]
 
 
