@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, utc_date
+from clickscope.functions.partitions import deal
+from clickscope.operators.cleaning import distinct_events
 from clickscope.operators.sessions import DEFAULT_GAP_MINUTES, annotate_sessions
 from clickscope.operators.timeline import with_latest
 
@@ -73,9 +75,9 @@ def visitor_pace(events: DataFrame, limit: int = 20, seconds: int = 60) -> DataF
         raise ValueError(f"seconds must be at most {PACE_RANGE_SECONDS}")
     own = F.floor(F.col("_us") / width)
     ranges = F.when(F.pmod("_us", F.lit(width)) < reach, F.array(own, own - 1)).otherwise(F.array(own))
-    rows = (events.where("user_id IS NOT NULL AND ts IS NOT NULL").select("event_id", "user_id", us.alias("_us"))
-            .where((F.col("_us") < 0) | (F.col("_us") >= MICROS_PER_DAY))
-            .withColumn("_range", F.explode(ranges)).repartition("user_id", "_range").distinct())
+    known = (events.where("user_id IS NOT NULL AND ts IS NOT NULL").select("event_id", "user_id", us.alias("_us"))
+             .where((F.col("_us") < 0) | (F.col("_us") >= MICROS_PER_DAY)))
+    rows = deal(known.withColumn("_range", F.explode(ranges)), "user_id", "_range", n_rows=known.count()).distinct()
     following = Window.partitionBy("user_id", "_range").orderBy("_us").rangeBetween(0, reach - 1)
     peak = F.max(F.struct(F.col("_n").alias("n"), (-F.col("_us")).alias("back")))
     return (rows.withColumn("_n", F.count("*").over(following)).where(F.col("_range") == own)
@@ -86,4 +88,5 @@ def visitor_pace(events: DataFrame, limit: int = 20, seconds: int = 60) -> DataF
 
 def without_automated(clicks: DataFrame, pace: DataFrame) -> DataFrame:
     """Clicks without copies and without those of automated users; anonymous ones stay."""
-    return clicks.join(pace.where("automated").select("user_id"), "user_id", "left_anti").select(*clicks.columns).distinct()
+    kept = clicks.join(pace.where("automated").select("user_id"), "user_id", "left_anti").select(*clicks.columns)
+    return distinct_events(kept)
