@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions import partitions
 from clickscope.operators import cleaning, text
-from clickscope.plans import clicks, generated, reviews, streams, visitors
+from clickscope.plans import clicks, generated, jobs, reviews, streams, visitors
 from clickscope.sources.tables import SCHEMAS
 from clickscope.streaming import clicks as stream_clicks
 
@@ -22,6 +22,7 @@ CLICK_QUERIES = [
     generated.random_clickstream_report,
     clicks.session_starts,
     visitors.automated_visitors,
+    jobs.clickstream_report,
 ]
 
 
