@@ -23,6 +23,7 @@ CLICK_QUERIES = [
     clicks.session_starts,
     visitors.automated_visitors,
     jobs.clickstream_report,
+    clicks.event_gaps,
 ]
 
 
