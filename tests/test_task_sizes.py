@@ -24,6 +24,7 @@ CLICK_QUERIES = [
     visitors.automated_visitors,
     jobs.clickstream_report,
     clicks.event_gaps,
+    clicks.session_conversion,
 ]
 
 
