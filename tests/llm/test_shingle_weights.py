@@ -31,3 +31,11 @@ def test_a_group_of_near_copies_counts_as_about_one_document(spark):
     others = [" ".join(f"u{rng.random()}" for _ in range(200)) for _ in range(100)]
     found = shingle_weights(spark.createDataFrame(list(enumerate(copies + others)), "id long, text string"))
     assert np.median(weights_of(found, " ".join(centre))) > 1 - np.log(3 / 100)
+
+
+def test_a_shingle_of_two_documents_weighs_less_than_one_of_a_single_document(spark):
+    # Words made up for the test, in so many documents that both shares are tiny.
+    docs = [f"u{i} v{i} w{i} x{i} y{i} z{i} " + ("a b c d e" if i < 2 else f"k{i}") for i in range(12_000)]
+    found = shingle_weights(spark.createDataFrame(list(enumerate(docs)), "id long, text string"))
+    shingles, counts, _ = shingle_counts(["a b c d e", "u7 v7 w7 x7 y7"])
+    assert np.allclose(found.of(shingles, counts), [1 + np.log(12_000 / 2), 1 + np.log(12_000)], atol=0.01)

@@ -6,6 +6,7 @@ import random
 import re
 
 import duckdb
+import numpy as np
 import pytest
 import tiktoken
 import tokenizers
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm import (components, contamination, encoding, exact_copies, fuzzy_lines, language, near_copies,
                             page_text, passages, quality, token_counts)
+from clickscope.llm.text_blocks import shingle_counts
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SF = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -87,8 +89,10 @@ def test_few_shingles_are_listed_for_small_blocks_of_texts(spark):
     shared = " ".join(words(30, 1))
     docs = frame(spark, [(i, " ".join(words(300, 10 + i)) + (f" {shared}" if i % 5 == 0 else "")) for i in range(120)])
     docs = docs.repartition(40)  # about three texts a block
-    found = near_copies.shingle_weights(docs)
-    assert len(near_copies.common_candidates(docs)) < 100 and len(found.shingles) == 26
+    known, docs_with = np.unique(shingle_counts([r["text"] for r in docs.collect()])[0], return_counts=True)
+    assert (docs_with == 24).sum() == 26
+    found = near_copies.shingle_weights(docs).of(known, np.ones(len(known)))
+    assert np.allclose(found, 1 - np.log(docs_with / 120), atol=1e-5)
 
 
 def test_components_match_union_find(spark):
